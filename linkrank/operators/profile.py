@@ -112,3 +112,31 @@ def contributions(g: Graph, ranks: DataFrame) -> DataFrame:
         .select("src", (F.col("rank") / F.col("out_degree")).alias("contribution"))
     )
     return g.edges.join(senders, "src").select("src", "dst", "contribution")
+
+
+def declaration_violations(declared: DataFrame, edges: DataFrame) -> DataFrame:
+    """Strict-mode problems of a graph whose nodes are declared one row each.
+
+    ``declared`` has one ``node`` row per declaration (a line, a page row);
+    ``edges`` is the edge bag.  Returns ``(node, issue, occurrences)``:
+    ``undeclared_target`` for a target with no declaration (occurrences =
+    its edges) and ``repeated_node`` for a node declared two or more times
+    (occurrences = its declarations).  One aggregation, partial step first.
+    """
+    rows = declared.select(
+        "node", F.lit(1).cast("long").alias("_decl"), F.lit(0).cast("long").alias("_refs")
+    ).unionByName(
+        edges.select(
+            F.col("dst").alias("node"),
+            F.lit(0).cast("long").alias("_decl"),
+            F.lit(1).cast("long").alias("_refs"),
+        )
+    )
+    per_node = rows.groupBy("node").agg(F.sum("_decl").alias("decl"), F.sum("_refs").alias("refs"))
+    undeclared = per_node.where(F.col("decl") == 0).select(
+        "node", F.lit("undeclared_target").alias("issue"), F.col("refs").alias("occurrences")
+    )
+    repeated = per_node.where(F.col("decl") >= 2).select(
+        "node", F.lit("repeated_node").alias("issue"), F.col("decl").alias("occurrences")
+    )
+    return undeclared.unionByName(repeated)

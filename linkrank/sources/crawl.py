@@ -145,3 +145,30 @@ def undeclared_targets(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame
     return per_target.join(pages, "dst_id", "left_anti").select(
         F.col("dst_id").alias("node_id"), "in_links", "linking_pages"
     )
+
+
+def adjacency_text(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
+    """Render the crawl graph as adjacency lines ``(node_id, line)``.
+
+    A line is the node id in decimal followed by its targets in increasing
+    ``link_pos`` order, single-space separated; a node without links gives
+    just its id.  The text format puts a node's whole link list on one line,
+    so each source's links are gathered into one row here (sorted by
+    position inside that row); everything else stays distributed.
+    """
+    links = clean_links(link_edges)
+    per_src = links.groupBy(F.col("src_id").alias("node_id")).agg(
+        F.array_sort(F.collect_list(F.struct("link_pos", "dst_id"))).alias("_links")
+    )
+    rendered = per_src.select(
+        "node_id",
+        F.concat_ws(
+            " ",
+            F.col("node_id").cast("string"),
+            F.transform("_links", lambda x: x["dst_id"].cast("string")),
+        ).alias("_line"),
+    )
+    nodes = crawl_graph(link_edges, web_nodes).vertices.select(F.col("node").alias("node_id"))
+    return nodes.join(rendered, "node_id", "left").select(
+        "node_id", F.coalesce("_line", F.col("node_id").cast("string")).alias("line")
+    )

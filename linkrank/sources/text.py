@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from linkrank.functions.columns import tokens
 from linkrank.graph import Graph
+from linkrank.operators.profile import declaration_violations
 
 LINES_SCHEMA = T.StructType(
     [
@@ -113,25 +114,7 @@ def strict_violations(lines: DataFrame, line_col: str = "line") -> DataFrame:
       number of lines (exact repeats included).
     """
     adjacency = parse_adjacency(lines.select(line_col), line_col)
-    rows = adjacency.select(
-        "node", F.lit(1).cast("long").alias("_lines"), F.lit(0).cast("long").alias("_refs")
-    ).unionByName(
-        adjacency.select(
-            F.explode("out_links").alias("node"),
-            F.lit(0).cast("long").alias("_lines"),
-            F.lit(1).cast("long").alias("_refs"),
-        )
-    )
-    per_node = rows.groupBy("node").agg(
-        F.sum("_lines").alias("lines"), F.sum("_refs").alias("refs")
-    )
-    undeclared = per_node.where(F.col("lines") == 0).select(
-        "node", F.lit("undeclared_target").alias("issue"), F.col("refs").alias("occurrences")
-    )
-    repeated = per_node.where(F.col("lines") >= 2).select(
-        "node", F.lit("repeated_node").alias("issue"), F.col("lines").alias("occurrences")
-    )
-    return undeclared.unionByName(repeated)
+    return declaration_violations(adjacency.select("node"), edge_list(adjacency))
 
 
 class StrictModeError(ValueError):
