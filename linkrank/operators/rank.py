@@ -22,22 +22,25 @@ How it runs on a cluster
 * A step sends ``rank / outdeg`` to each of a node's blocks, joins the
   blocks, multiplies by the link weight and sums per target with a
   map-side partial aggregate (hub targets collapse before the shuffle).
-* The new state keeps the previous rank next to the new one, so the delta
-  and the rank total come from ``observe()`` on the same action that writes
-  the step's reliable checkpoint - one job per step, and a plan that does
-  not grow with the number of steps.
+* The new state keeps the previous rank next to the new one and is written
+  as a reliable checkpoint (the lineage cut, so plans do not grow with the
+  number of steps); the delta and the rank total are then one small
+  aggregate over that checkpoint, with no join against the old ranks.
+* The steps are planned statically (see :func:`static_plans`), which keeps
+  the checkpointed state hash-partitioned and sorted on ``node``: a step
+  shuffles only the share rows and the partial sums.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from decimal import Decimal
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,6 +156,7 @@ def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None
         )
         .checkpoint(eager=True)
         .repartition(parts, "src", "chunk")
+        .sortWithinPartitions("src", "chunk")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     blocks.count()
@@ -214,6 +218,25 @@ def step_metrics(params: RankParams) -> list:
 SnapshotHook = Callable[[int, DataFrame, StepStats], None]
 
 
+@contextmanager
+def static_plans(spark):
+    """Plan the loop's steps statically, restoring the session setting after.
+
+    The steps need no runtime re-planning: hub sources are already split
+    into blocks and hub targets collapse in the partial aggregation, so no
+    join key is skewed.  Static plans let each step's checkpoint keep its
+    hash partitioning on ``node``, so the next step joins the state without
+    shuffling it again, and they skip per-stage re-optimisation.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def iterate(
     prepared: PreparedGraph,
     params: RankParams = RankParams(),
@@ -223,13 +246,18 @@ def iterate(
     on_step: SnapshotHook | None = None,
     previous_steps: list[StepStats] | None = None,
 ) -> Run:
-    """Run the loop on a prepared graph.
+    """Run the loop on a prepared graph (with static plans, see :func:`static_plans`).
 
     ``iterations > 0`` runs up to that step number exactly; otherwise the run
     stops at the first step with delta 0.  ``start``/``start_iteration``
     continue an earlier run; ``on_step`` is called after every step with the
     step's ``(node, rank)`` table, e.g. to write a snapshot.
     """
+    with static_plans(prepared.vertices.sparkSession):
+        return _loop(prepared, params, iterations, start, start_iteration, on_step, previous_steps)
+
+
+def _loop(prepared, params, iterations, start, start_iteration, on_step, previous_steps) -> Run:
     state = initial_state(prepared, params, start)
     steps = list(previous_steps or [])
     k = start_iteration
@@ -237,11 +265,9 @@ def iterate(
         return Run(state.select("node", "rank"), steps, prepared.num_nodes)
     while True:
         k += 1
-        obs = Observation(f"rank_step_{k}_{uuid.uuid4().hex[:8]}")
         began = time.perf_counter()
-        new_state = step(state, prepared, params).observe(obs, *step_metrics(params))
-        new_state = new_state.checkpoint(eager=True)
-        metrics = obs.get
+        new_state = step(state, prepared, params).checkpoint(eager=True)
+        metrics = new_state.agg(*step_metrics(params)).first()
         stats = StepStats(k, int(metrics["delta"]), float(metrics["rank_sum"]), 0.0)
         if on_step is not None:
             on_step(k, new_state.select("node", "rank"), stats)
