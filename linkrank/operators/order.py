@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from linkrank.functions.columns import rank_order
 
 
+def ranked(ranks: DataFrame, node: str = "node", rank: str = "rank") -> DataFrame:
+    """All nodes, best first (a range-partitioned global sort)."""
+    return ranks.select(node, rank).orderBy(*rank_order(rank, node))
+
+
 def top_k(ranks: DataFrame, k: int = 10, node: str = "node", rank: str = "rank") -> DataFrame:
     """The first ``min(k, N)`` rows with ``position`` from 1; ties are not extended.
 

@@ -51,6 +51,11 @@ def graph_summary(vertices: DataFrame, node_col: str = "node") -> DataFrame:
     )
 
 
+def out_degrees(g: Graph) -> DataFrame:
+    """``(node, out_degree)`` for every node, 0 for nodes without links."""
+    return g.vertices.select("node", F.col("out_degree").cast("long").alias("out_degree"))
+
+
 def out_degree_histogram(vertices: DataFrame) -> DataFrame:
     """``(out_degree, nodes)``: how many nodes have each out-degree."""
     return vertices.groupBy(F.col("out_degree").cast("long").alias("out_degree")).agg(

@@ -330,3 +330,29 @@ def convergence_delta(diffs: DataFrame, tolerance: float = 1e-3) -> DataFrame:
         .alias("delta"),
         F.count("*").alias("nodes"),
     )
+
+
+def init_ranks(g: Graph, initial: float = 1.0) -> DataFrame:
+    """``(node, rank)`` with every node at the same starting rank."""
+    return g.vertices.select("node", F.lit(float(initial)).alias("rank"))
+
+
+def rank_step(g: Graph, ranks: DataFrame, params: RankParams = RankParams()) -> DataFrame:
+    """One step on plain tables: ``(node, rank)`` in, ``(node, rank)`` out.
+
+    Incoming contributions are summed per target (map-side partial sums
+    first) and every node survives, at ``(1 - d)/N`` when nothing links to
+    it.  The ranking loop uses the blocked, persisted form of this step; this
+    one suits single steps and inspection.
+    """
+    from linkrank.operators.profile import contributions
+
+    n = g.vertices.count()
+    base = params.teleport() / n if n else 0.0
+    inflow = contributions(g, ranks).groupBy(F.col("dst").alias("node")).agg(
+        F.sum("contribution").alias("inflow")
+    )
+    return g.vertices.select("node").join(inflow, "node", "left").select(
+        "node",
+        (F.lit(base) + F.lit(float(params.damping)) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+    )

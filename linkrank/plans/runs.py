@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkrank.graph import Graph
 from linkrank.operators.order import top_k
@@ -24,9 +23,9 @@ from linkrank.operators.profile import graph_summary
 from linkrank.operators.rank import PreparedGraph, RankParams, Run, iterate, prepare
 from linkrank.sinks.reports import (
     graph_report_lines,
-    ranked_lines,
     statistics_lines,
     write_lines,
+    write_ranked,
 )
 from linkrank.sinks.snapshots import SnapshotTable
 
@@ -121,16 +120,35 @@ def ranking(
 def _finish(spark, run: Run, out: str | None, k: int, mode: str) -> Ranking:
     top = top_k(run.ranks, k)
     if out is not None:
-        write_lines(
-            ranked_lines(run.ranks).select(F.col("position").alias("line_no"), "line"),
-            f"{out}/results_ranked",
-            mode,
-        )
+        write_ranked(run.ranks, f"{out}/results_ranked", mode=mode)
         write_lines(statistics_lines(spark, run, top), f"{out}/statistics", mode)
         run.history().coalesce(1).write.mode(mode).parquet(f"{out}/history")
     return Ranking(run, top)
 
 
+def analyze_text(
+    spark,
+    path: str,
+    out: str,
+    iterations: int = 0,
+    params: RankParams = RankParams(),
+    strict: bool = False,
+    mode: str = "errorifexists",
+) -> Analysis:
+    """The complete run over an adjacency-text file or folder.
+
+    ``strict=True`` fails before any work when a target has no line of its
+    own or a node starts several lines; otherwise those become a dangling
+    node and one merged link list.
+    """
+    from linkrank.sources.text import check_strict, read_adjacency, strict_violations, text_graph
+
+    lines = read_adjacency(spark, path)
+    if strict:
+        check_strict(strict_violations(lines))
+    return analyze(text_graph(lines), out, iterations, params, mode=mode)
+
+
 def analyze(
     g: Graph,
     out: str | None,
@@ -139,6 +157,12 @@ def analyze(
     k: int = 10,
     mode: str = "errorifexists",
 ) -> Analysis:
-    """Profile, rank and report: the complete run, in the order it needs."""
+    """Profile, rank and report: the complete run, in the order it needs.
+
+    The vertex table is computed once and shared by the profile and the
+    ranking.
+    """
+    vertices = g.vertices.select("node", "out_degree").checkpoint(eager=True)
+    g = Graph(vertices, g.edges)
     summary, _ = graph_report(g, out, "node", mode)
     return Analysis(summary, ranking(g, out, iterations, params, k, mode))

@@ -130,3 +130,8 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
         .write.mode(mode)
         .text(path)
     )
+
+
+def write_ranked(ranks: DataFrame, path: str, node: str = "node", mode: str = "errorifexists") -> None:
+    """Write the full ranking as ``node<TAB>rank`` lines, best first."""
+    write_lines(ranked_lines(ranks, node).select(F.col("position").alias("line_no"), "line"), path, mode)

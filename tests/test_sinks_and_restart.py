@@ -120,3 +120,40 @@ def test_checkpoint_resume_without_complete_iteration_starts_at_one(spark, scrat
     node_ids = g.vertices.select(F.col("node").alias("node_id"))
     rows = resume_from_checkpoints(g, node_ids, 2, ck, os.path.join(scratch, "r")).collect()
     assert {r.iteration for r in rows} == {full.iterations}
+
+
+def test_text_folder_round_trip_and_strict(spark, scratch):
+    from linkrank.plans.runs import analyze_text
+    from linkrank.sources.text import StrictModeError
+
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    long_id = "123456789012345678901234567890123456789"
+    # made-up adjacency files: tabs, CRLF, padding, a 39-digit id, a blank line
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as f:
+        f.write("\n a\tb c\r\nb c\n")
+    with open(os.path.join(folder, "b.txt"), "w") as f:
+        f.write(f"c a d\nd\ne {long_id}\n{long_id}\n")
+    a = analyze_text(spark, folder, os.path.join(scratch, "out"))
+    s = a.summary.first()
+    assert (s.num_nodes, s.num_edges) == (6, 6)
+    assert long_id in {r.node for r in a.ranking.run.ranks.collect()}
+    with open(os.path.join(folder, "c.txt"), "w") as f:
+        f.write("e f\n")
+    with pytest.raises(StrictModeError):
+        analyze_text(spark, folder, os.path.join(scratch, "out2"), strict=True)
+
+
+def test_crawl_export_parses_back_to_the_same_graph(spark, data_dir, scratch):
+    from linkrank.plans import crawl_jobs as cj
+    from linkrank.sources.text import text_graph
+
+    folder = os.path.join(data_dir, "odd")
+    lines = cj.edge_export_adjacency_text(spark, folder).select("line")
+    back = text_graph(lines)
+    g = cj.load_graph(spark, folder)
+    want = {(str(r.node), r.out_degree) for r in g.vertices.collect()}
+    assert {(r.node, r.out_degree) for r in back.vertices.collect()} == want
+    assert sorted((r.src, r.dst) for r in back.edges.collect()) == sorted(
+        (str(r.src), str(r.dst)) for r in g.edges.collect()
+    )
