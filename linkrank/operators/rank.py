@@ -70,6 +70,7 @@ class RankParams:
     tolerance: float = 1e-3
     max_iterations: int = 200
     chunk_size: int = 65536
+    hub_broadcast_rows: int = 500_000
 
     def teleport(self) -> float:
         """``1 - damping`` computed in decimal, so 0.85 gives exactly 0.15."""
@@ -145,16 +146,9 @@ def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None
     ).checkpoint(eager=True)
     num_nodes = vertices.count()
     weighted = g.edges.groupBy("src", "dst").agg(F.count("*").cast("double").alias("m"))
-    senders = vertices.where(F.col("nchunks") > 0).select(F.col("node").alias("src"), "nchunks")
+    chunked = _assign_chunks(weighted, vertices, params)
     blocks = (
-        weighted.join(senders, "src")
-        .select(
-            "src",
-            F.pmod(F.xxhash64("dst"), F.col("nchunks")).alias("chunk"),
-            "dst",
-            "m",
-        )
-        .checkpoint(eager=True)
+        chunked.checkpoint(eager=True)
         .repartition(parts, "src", "chunk")
         .sortWithinPartitions("src", "chunk")
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,6 +157,29 @@ def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None
     return PreparedGraph(vertices, blocks, num_nodes)
 
 
+def _assign_chunks(weighted: DataFrame, vertices: DataFrame, params: RankParams) -> DataFrame:
+    """Give every weighted edge its block number ``chunk`` within its source.
+
+    Only sources with more than ``chunk_size`` links have more than one
+    block, and there are at most ``E / chunk_size`` of them.  They are
+    counted first; when their table is provably small (``hub_broadcast_rows``
+    rows of two longs) it is broadcast and the edges never move, otherwise
+    the edges are joined to it by a shuffle, where the adaptive skew split
+    handles the hub sources.
+    """
+    hubs = vertices.where(F.col("nchunks") > 1).select(F.col("node").alias("src"), "nchunks")
+    n_hubs = hubs.count()
+    if n_hubs <= params.hub_broadcast_rows:
+        hubs = F.broadcast(hubs)
+    joined = weighted.join(hubs, "src", "left")
+    return joined.select(
+        "src",
+        F.coalesce(F.pmod(F.xxhash64("dst"), F.col("nchunks")), F.lit(0).cast("long")).alias("chunk"),
+        "dst",
+        "m",
+    )
+
+
 def initial_state(prepared: PreparedGraph, params: RankParams, ranks: DataFrame | None = None) -> DataFrame:
     """State ``(node, out_degree, nchunks, rank)`` to start from.
 
@@ -226,15 +243,27 @@ def static_plans(spark):
     into blocks and hub targets collapse in the partial aggregation, so no
     join key is skewed.  Static plans let each step's checkpoint keep its
     hash partitioning on ``node``, so the next step joins the state without
-    shuffling it again, and they skip per-stage re-optimisation.
+    shuffling it again, and they skip per-stage re-optimisation.  Joins in
+    the step are sort-merge joins; the link blocks are stored sorted, so
+    only the share rows are sorted.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        # nothing inside a step is broadcast on a size guess: the state and
+        # the shares grow with the graph
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def iterate(

@@ -58,13 +58,15 @@ def spark_graph(spark, nodes, edges):
     return Graph.from_edges(e, v)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed,hub_rows", [(1, 500_000), (2, 0)])
 @pytest.mark.parametrize("iterations", [0, 7])
-def test_matches_brute_force(spark, seed, iterations):
+def test_matches_brute_force(spark, seed, hub_rows, iterations):
+    # chunk_size=4 splits every busy source into blocks; hub_rows=0 takes the
+    # shuffle-join path for the block numbers instead of the broadcast
     nodes, edges = random_graph(seed)
     want, hist = brute_force(nodes, edges, iterations)
     r = runs.ranking(spark_graph(spark, nodes, edges), None, iterations=iterations,
-                     params=RankParams(chunk_size=4))
+                     params=RankParams(chunk_size=4, hub_broadcast_rows=hub_rows))
     got = {row.node: row.rank for row in r.run.ranks.collect()}
     assert got == pytest.approx(want, rel=1e-12, abs=1e-15)
     assert [s.delta for s in r.run.steps] == hist
