@@ -133,5 +133,14 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
 
 def write_ranked(ranks: DataFrame, path: str, node: str = "node", mode: str = "errorifexists") -> None:
-    """Write the full ranking as ``node<TAB>rank`` lines, best first."""
-    write_lines(ranked_lines(ranks, node).select(F.col("position").alias("line_no"), "line"), path, mode)
+    """Write the full ranking as ``node<TAB>rank`` lines, best first.
+
+    One range-partitioned sort: part ``i`` holds the ``i``-th range of the
+    order, so the part files in name order are the ranking in order.
+    """
+    (
+        ranks.orderBy(*rank_order("rank", node))
+        .select(F.concat_ws("\t", F.col(node).cast("string"), decimal_text("rank")).alias("line"))
+        .write.mode(mode)
+        .text(path)
+    )

@@ -157,3 +157,18 @@ def test_crawl_export_parses_back_to_the_same_graph(spark, data_dir, scratch):
     assert sorted((r.src, r.dst) for r in back.edges.collect()) == sorted(
         (str(r.src), str(r.dst)) for r in g.edges.collect()
     )
+
+
+def test_written_ranking_is_globally_ordered(spark, scratch):
+    from linkrank.sinks.reports import write_ranked
+
+    ranks = spark.range(5000).select(
+        F.format_string("v%d", (F.col("id") * 7919) % 5000).alias("node"),
+        (F.floor(F.rand(3) * 50) / 7.0).alias("rank"),
+    ).repartition(7)
+    path = os.path.join(scratch, "ranked")
+    write_ranked(ranks, path)
+    lines = read_in_file_order(spark, path)
+    pairs = [(line.split("\t")[0], float(line.split("\t")[1])) for line in lines]
+    assert len(pairs) == 5000
+    assert pairs == sorted(pairs, key=lambda p: (-float(f"{p[1]:.9e}"), p[0]))
