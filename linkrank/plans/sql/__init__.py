@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs, one file per result it computes.
+"""DuckDB SQL stating the jobs' results, one file per result it computes.
 
 Each file reads the input tables as views under their table names and
 states a job's result in plain SQL, so the Spark jobs can be checked
