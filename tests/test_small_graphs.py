@@ -139,3 +139,20 @@ def test_step_limit_fails(spark):
 
     with pytest.raises(ConvergenceError):
         runs.ranking(graph_of(spark, "a b / b c / c a"), None, params=RankParams(max_iterations=5))
+
+
+def test_tokenising_matches_plain_python_on_random_lines(spark):
+    import random
+    import re
+
+    rng = random.Random(5)
+    alphabet = ["a", "B", "7", "0", ":", "/", "->", " ", "é", " ", "\t", "\r", "\n", "\x0b", "\x0c"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 25))) for _ in range(400)]
+    df = spark.createDataFrame([(line, "r.txt") for line in lines], "line string, source_file string")
+    got = [(r.node, list(r.out_links)) for r in parse_adjacency(df).collect()]
+    want = []
+    for line in lines:
+        toks = re.findall(r"[^ \t\r\n\x0b\x0c]+", line)
+        if toks:
+            want.append((toks[0], toks[1:]))
+    assert sorted(got) == sorted(want)
