@@ -36,19 +36,19 @@ class Graph:
         edges = edges.select("src", "dst").where(
             F.col("src").isNotNull() & F.col("dst").isNotNull()
         )
-        parts = [
-            edges.select(F.col("src").alias("node"), F.lit(1).alias("_out")),
-            edges.select(F.col("dst").alias("node"), F.lit(0).alias("_out")),
-        ]
-        if vertices is not None:
-            parts.append(
-                vertices.where(F.col("node").isNotNull()).select(
-                    "node", F.lit(0).alias("_out")
+        # each edge yields its source (one link out) and its target, in one pass
+        rows = edges.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("src").alias("node"), F.lit(1).alias("_out")),
+                    F.struct(F.col("dst").alias("node"), F.lit(0).alias("_out")),
                 )
+            ).alias("_r")
+        ).select("_r.node", "_r._out")
+        if vertices is not None:
+            rows = rows.unionByName(
+                vertices.where(F.col("node").isNotNull()).select("node", F.lit(0).alias("_out"))
             )
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
         verts = rows.groupBy("node").agg(F.sum("_out").cast("long").alias("out_degree"))
         return Graph(verts, edges)
 

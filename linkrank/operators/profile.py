@@ -137,6 +137,11 @@ def declaration_violations(declared: DataFrame, edges: DataFrame) -> DataFrame:
             F.lit(1).cast("long").alias("_refs"),
         )
     )
+    return violations_from_rows(rows)
+
+
+def violations_from_rows(rows: DataFrame) -> DataFrame:
+    """Strict-mode problems from ``(node, _decl, _refs)`` rows, one aggregation."""
     per_node = rows.groupBy("node").agg(F.sum("_decl").alias("decl"), F.sum("_refs").alias("refs"))
     undeclared = per_node.where(F.col("decl") == 0).select(
         "node", F.lit("undeclared_target").alias("issue"), F.col("refs").alias("occurrences")

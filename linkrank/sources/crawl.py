@@ -58,23 +58,18 @@ def crawl_graph(link_edges: DataFrame, web_nodes: DataFrame) -> Graph:
 def crawl_vertices(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
     """Vertex table ``(node_id, out_degree, declared)``; declared = a known page."""
     links = clean_links(link_edges)
-    rows = (
-        links.select(
-            F.col("src_id").alias("node_id"),
-            F.lit(1).cast("long").alias("_out"),
-            F.lit(False).alias("_page"),
-        )
-        .unionByName(
-            links.select(
-                F.col("dst_id").alias("node_id"),
-                F.lit(0).cast("long").alias("_out"),
-                F.lit(False).alias("_page"),
-            )
-        )
-        .unionByName(
-            web_nodes.where(F.col("node_id").isNotNull()).select(
-                "node_id", F.lit(0).cast("long").alias("_out"), F.lit(True).alias("_page")
+    # each link yields its page (one link out) and its target, in one pass
+    rows = links.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src_id").alias("node_id"), F.lit(1).cast("long").alias("_out")),
+                F.struct(F.col("dst_id").alias("node_id"), F.lit(0).cast("long").alias("_out")),
             )
+        ).alias("_r")
+    ).select("_r.node_id", "_r._out", F.lit(False).alias("_page"))
+    rows = rows.unionByName(
+        web_nodes.where(F.col("node_id").isNotNull()).select(
+            "node_id", F.lit(0).cast("long").alias("_out"), F.lit(True).alias("_page")
         )
     )
     return rows.groupBy("node_id").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from linkrank.functions.columns import tokens
 from linkrank.graph import Graph
-from linkrank.operators.profile import declaration_violations
+from linkrank.operators.profile import violations_from_rows
 
 LINES_SCHEMA = T.StructType(
     [
@@ -65,6 +65,30 @@ def edge_list(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def _token_rows(adjacency: DataFrame, first: str, rest: str) -> DataFrame:
+    """One row per token of each line, built in a single pass over the lines.
+
+    The line's node gets ``first`` = its number of targets and ``rest`` = 1;
+    each target gets ``first`` = 0 and ``rest`` = 0.
+    """
+    head = F.array(
+        F.struct(
+            F.col("node").alias("node"),
+            F.size("out_links").cast("long").alias(first),
+            F.lit(1).cast("long").alias(rest),
+        )
+    )
+    tail = F.transform(
+        "out_links",
+        lambda t: F.struct(
+            t.alias("node"), F.lit(0).cast("long").alias(first), F.lit(0).cast("long").alias(rest)
+        ),
+    )
+    return adjacency.select(F.explode(F.concat(head, tail)).alias("_r")).select(
+        "_r.node", f"_r.{first}", f"_r.{rest}"
+    )
+
+
 def text_vertices(adjacency: DataFrame) -> DataFrame:
     """Vertex table ``(node, out_degree, declared, line_count)``.
 
@@ -73,19 +97,9 @@ def text_vertices(adjacency: DataFrame) -> DataFrame:
     line rows and target rows; its partial step collapses hub targets before
     the shuffle.
     """
-    line_rows = adjacency.select(
-        "node",
-        F.size("out_links").cast("long").alias("_out"),
-        F.lit(1).cast("long").alias("_lines"),
-    )
-    target_rows = adjacency.select(
-        F.explode("out_links").alias("node"),
-        F.lit(0).cast("long").alias("_out"),
-        F.lit(0).cast("long").alias("_lines"),
-    )
+    rows = _token_rows(adjacency, "_out", "_lines")
     return (
-        line_rows.unionByName(target_rows)
-        .groupBy("node")
+        rows.groupBy("node")
         .agg(
             F.sum("_out").alias("out_degree"),
             F.sum("_lines").alias("line_count"),
@@ -114,7 +128,13 @@ def strict_violations(lines: DataFrame, line_col: str = "line") -> DataFrame:
       number of lines (exact repeats included).
     """
     adjacency = parse_adjacency(lines.select(line_col), line_col)
-    return declaration_violations(adjacency.select("node"), edge_list(adjacency))
+    rows = _token_rows(adjacency, "_refs", "_decl").select(
+        "node",
+        "_decl",
+        # a target token is one reference; the line's own node is none
+        (F.col("_decl") == 0).cast("long").alias("_refs"),
+    )
+    return violations_from_rows(rows)
 
 
 class StrictModeError(ValueError):
