@@ -26,6 +26,10 @@ How it runs on a cluster
   as a reliable checkpoint (the lineage cut, so plans do not grow with the
   number of steps); the delta and the rank total are then one small
   aggregate over that checkpoint, with no join against the old ranks.
+* Each step's checkpoint is only read by the next step.  With
+  ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` (a cluster
+  setting) Spark deletes a step's files once the loop has dropped it, so a
+  long run keeps about two steps on disk instead of all of them.
 * The steps are planned statically (see :func:`static_plans`), which keeps
   the checkpointed state hash-partitioned and sorted on ``node``: a step
   shuffles only the share rows and the partial sums.
@@ -33,6 +37,7 @@ How it runs on a cluster
 
 from __future__ import annotations
 
+import logging
 import time
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -47,6 +52,8 @@ from pyspark.sql import types as T
 from linkrank.graph import Graph
 from linkrank.session import checkpoint_root, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("iteration", T.IntegerType(), False),
@@ -301,6 +308,10 @@ def _loop(prepared, params, iterations, start, start_iteration, on_step, previou
         if on_step is not None:
             on_step(k, new_state.select("node", "rank"), stats)
         stats.elapsed_s = time.perf_counter() - began
+        log.info(
+            "step %d: delta %d, rank total %.9g, %.3f s",
+            k, stats.delta, stats.rank_sum, stats.elapsed_s,
+        )
         steps.append(stats)
         state = new_state
         if iterations > 0:
