@@ -156,3 +156,17 @@ def test_tokenising_matches_plain_python_on_random_lines(spark):
         if toks:
             want.append((toks[0], toks[1:]))
     assert sorted(got) == sorted(want)
+
+
+def test_plain_rank_step_matches_the_loop(spark):
+    from linkrank.operators.rank import init_ranks, rank_diff, convergence_delta, rank_step
+
+    g = graph_of(spark, FIVE)
+    start = init_ranks(g)
+    one = rank_step(g, start)
+    assert {r.node: r.rank for r in one.collect()} == pytest.approx(
+        {"a": 0.455, "b": 0.455, "c": 1.305, "d": 0.455, "e": 0.03}, abs=1e-12
+    )
+    two = rank_step(g, one)
+    d = convergence_delta(rank_diff(one, two)).first()
+    assert (d.delta, d.nodes) == (1183, 5)
