@@ -78,6 +78,7 @@ class RankParams:
     max_iterations: int = 200
     chunk_size: int = 65536
     hub_broadcast_rows: int = 500_000
+    rows_per_task: int = 4_000_000
 
     def teleport(self) -> float:
         """``1 - damping`` computed in decimal, so 0.85 gives exactly 0.15."""
@@ -130,16 +131,21 @@ class PreparedGraph:
     vertices: DataFrame  # node, out_degree, nchunks
     blocks: DataFrame  # src, chunk, dst, m  (persisted, partitioned by src, chunk)
     num_nodes: int
+    partitions: int = 0
 
     def release(self) -> None:
         self.blocks.unpersist()
 
 
 def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None = None) -> PreparedGraph:
-    """Collapse, block, checkpoint and persist the edges of ``g`` for ranking."""
+    """Collapse, block, checkpoint and persist the edges of ``g`` for ranking.
+
+    The loop's partition count follows the data: about ``rows_per_task``
+    link rows per task, and at least the cluster's default parallelism,
+    unless ``partitions`` is given.
+    """
     spark = g.vertices.sparkSession
     checkpoint_root(spark)
-    parts = partitions or shuffle_partitions(spark)
     chunk = int(params.chunk_size)
     vertices = g.vertices.select(
         "node",
@@ -151,7 +157,14 @@ def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None
         .otherwise(F.lit(0).cast("long"))
         .alias("nchunks"),
     ).checkpoint(eager=True)
-    num_nodes = vertices.count()
+    sizes = vertices.agg(
+        F.count("*").alias("n"), F.coalesce(F.sum("out_degree"), F.lit(0)).alias("e")
+    ).first()
+    num_nodes = int(sizes.n)
+    parts = partitions or max(
+        spark.sparkContext.defaultParallelism,
+        -(-int(sizes.e) // int(params.rows_per_task)),
+    )
     weighted = g.edges.groupBy("src", "dst").agg(F.count("*").cast("double").alias("m"))
     chunked = _assign_chunks(weighted, vertices, params)
     blocks = (
@@ -161,7 +174,7 @@ def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     blocks.count()
-    return PreparedGraph(vertices, blocks, num_nodes)
+    return PreparedGraph(vertices, blocks, num_nodes, parts)
 
 
 def _assign_chunks(weighted: DataFrame, vertices: DataFrame, params: RankParams) -> DataFrame:
@@ -243,7 +256,7 @@ SnapshotHook = Callable[[int, DataFrame, StepStats], None]
 
 
 @contextmanager
-def static_plans(spark):
+def static_plans(spark, partitions: int | None = None):
     """Plan the loop's steps statically, restoring the session setting after.
 
     The steps need no runtime re-planning: hub sources are already split
@@ -256,6 +269,8 @@ def static_plans(spark):
     """
     settings = {
         "spark.sql.adaptive.enabled": "false",
+        # every shuffle of a step lands on the blocks' partitioning
+        "spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark)),
         # nothing inside a step is broadcast on a size guess: the state and
         # the shares grow with the graph
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -289,7 +304,7 @@ def iterate(
     continue an earlier run; ``on_step`` is called after every step with the
     step's ``(node, rank)`` table, e.g. to write a snapshot.
     """
-    with static_plans(prepared.vertices.sparkSession):
+    with static_plans(prepared.vertices.sparkSession, prepared.partitions or None):
         return _loop(prepared, params, iterations, start, start_iteration, on_step, previous_steps)
 
 
