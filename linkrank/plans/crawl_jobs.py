@@ -157,6 +157,41 @@ def with_urls(top: DataFrame, pages: DataFrame) -> DataFrame:
     return top.join(urls, "node_id", "left")
 
 
+def edge_rank_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converged ranks summed per host, to see which sites hold the rank."""
+    links, pages = _tables(spark, tables_dir)
+    r = runs.ranking(crawl.crawl_graph(links, pages), scratch_path(spark, "crawl_converged"))
+    return rank_by_host(_as_ids(r.run.ranks), pages)
+
+
+def rank_by_host(ranks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Sum ``ranks(node_id, rank)`` per host of the page table.
+
+    Returns ``(host, pages, rank_total, max_rank)``, largest total first.
+    Repeated page rows are collapsed to one host per page before the join,
+    so every node counts once; nodes with no host (targets never fetched,
+    pages without a url) fall under a null host, so the totals add up to
+    the whole graph's rank.  The join is on a unique key and the grouping
+    pre-aggregates in each task, so a host holding a large share of the
+    pages becomes one partial row per task before its shuffle.
+    """
+    hosts = (
+        pages.where(F.col("node_id").isNotNull())
+        .groupBy("node_id")
+        .agg(F.min("host").alias("host"))
+    )
+    return (
+        ranks.join(hosts, "node_id", "left")
+        .groupBy("host")
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.sum("rank").alias("rank_total"),
+            F.max("rank").alias("max_rank"),
+        )
+        .orderBy(F.col("rank_total").desc(), F.col("host").asc_nulls_last())
+    )
+
+
 def edge_rank_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three steps, each appended as its own partition of a checkpoint table."""
     store = SnapshotTable(spark, scratch_path(spark, "crawl_snapshots"))

@@ -8,12 +8,17 @@ as materialized CTEs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+# A file may use another file's query as a subquery by naming it __<name>__.
+_INCLUDE = re.compile(r"__([a-z0-9_]+)__")
+
 
 def load(name: str) -> str:
-    """The text of ``<name>.sql``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The text of ``<name>.sql``, with included queries written out."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: load(m.group(1)).strip().rstrip(";"), text)
 
 
 def names() -> list[str]:

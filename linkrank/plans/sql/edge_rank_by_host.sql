@@ -1,0 +1,10 @@
+-- Converged crawl ranks summed per host.  The subquery below is included
+-- from edge_rank_converged.sql, which yields (node_id, rank).
+WITH ranks AS (
+    SELECT node_id, rank FROM (__edge_rank_converged__) converged
+), hosts AS (
+    SELECT node_id, min(host) AS host FROM web_nodes WHERE node_id IS NOT NULL GROUP BY node_id
+)
+SELECT h.host, count(*) AS pages, sum(r.rank) AS rank_total, max(r.rank) AS max_rank
+FROM ranks r LEFT JOIN hosts h USING (node_id)
+GROUP BY h.host
