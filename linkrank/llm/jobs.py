@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import packing
+from linkrank.llm import packing, sharding
+from linkrank.llm.line_dedup import LineIndex
+from linkrank.llm.numbering import number_within
 from linkrank.session import read_table
 
 
@@ -20,3 +22,26 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     )
     return placed
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document among 40, its place there, and its shard if one more is added."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sized = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.rendezvous_shard(F.col("doc_id"), [1.0] * 40).alias("shard"),
+        sharding.rendezvous_shard(F.col("doc_id"), [1.0] * 41).alias("grown_shard"),
+    )
+    return number_within(sized, "shard", "slot").select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents hold."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = LineIndex.empty(spark, least=10).insert(docs).clean(docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
