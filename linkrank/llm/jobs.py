@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import packing, sharding
+from linkrank.llm import packing, sharding, simhash
 from linkrank.llm.line_dedup import LineIndex
 from linkrank.llm.numbering import number_within
 from linkrank.session import read_table
@@ -45,3 +45,10 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cleaned = LineIndex.empty(spark, least=10).insert(docs).clean(docs)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    hexed = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", hexed.alias("fingerprint"), "component_id")
