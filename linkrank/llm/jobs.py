@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import packing, sharding, simhash
+from linkrank.llm import decontaminate, packing, sharding, simhash
 from linkrank.llm.line_dedup import LineIndex
 from linkrank.llm.numbering import number_within
 from linkrank.session import read_table
@@ -52,3 +52,18 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     hexed = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", hexed.alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of which benchmark items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
