@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, packing, sharding, simhash
+from linkrank.llm import decontaminate, packing, sharding, simhash, substring_dedup
 from linkrank.llm.line_dedup import LineIndex
 from linkrank.llm.numbering import number_within
 from linkrank.session import read_table
@@ -67,3 +67,10 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = substring_dedup.without_factors(substring_dedup.duplicate_factors(docs, size=50))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
