@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, packing, sharding, simhash, substring_dedup
+from linkrank.llm import (
+    decontaminate,
+    embedding_dedup,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+)
 from linkrank.llm.line_dedup import LineIndex
 from linkrank.llm.numbering import number_within
 from linkrank.session import read_table
@@ -74,3 +82,20 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = substring_dedup.without_factors(substring_dedup.duplicate_factors(docs, size=50))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = quality.train(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every embedding to others of its label at a cosine of 0.98 or more, and its group."""
+    found = embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
