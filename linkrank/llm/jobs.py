@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.llm import (
     decontaminate,
     embedding_dedup,
+    licenses,
     packing,
     quality,
     sharding,
@@ -99,3 +100,8 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every embedding to others of its label at a cosine of 0.98 or more, and its group."""
     found = embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document's text names or states."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.notices(spark))
