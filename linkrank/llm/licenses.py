@@ -21,8 +21,7 @@ from linkrank.llm.batches import store
 SHINGLE = 5
 WINDOW = 8
 STEP = 4
-BANDS = 4
-#: Numbers that turn one hash into several, by exclusive or.
+#: One band for each of these numbers, which turn one hash into several by exclusive or.
 MASKS = [0, 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D]
 
 #: License ids and notices that name or state them.
@@ -64,14 +63,12 @@ def window_keys(hashes: Column, step: int) -> Column:
     """The band keys of all windows that start ``step`` shingles apart."""
     last = F.size(hashes) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(1), last + 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    bands = [
-        F.transform(
-            starts,
-            lambda i, m=mask: F.array_min(F.transform(F.slice(hashes, i, WINDOW), lambda h: h.bitwiseXOR(F.lit(m)))),
-        )
-        for mask in MASKS[:BANDS]
-    ]
-    return F.concat(*bands)
+
+    def least(mask: int) -> Column:
+        hashed = lambda h: h.bitwiseXOR(F.lit(mask))
+        return F.transform(starts, lambda i: F.array_min(F.transform(F.slice(hashes, i, WINDOW), hashed)))
+
+    return F.concat(*map(least, MASKS))
 
 
 def find_licenses(
@@ -88,26 +85,25 @@ def find_licenses(
     known = store(
         shingles(templates.select("license_id", "text"))
         .where(F.size("shingles") > 0)
-        .select("license_id", F.array_distinct("shingles").alias("wanted"), "shingles"),
+        .withColumn("template", F.monotonically_increasing_id()),
         "license-templates",
     )
     short = F.size("shingles") < WINDOW + STEP - 1
-    keys = known.select(
-        "license_id", "wanted", F.explode(F.when(short, F.col("shingles")).otherwise(window_keys(F.col("shingles"), 1))).alias("key")
-    ).distinct()
+    template_keys = F.when(short, F.col("shingles")).otherwise(window_keys(F.col("shingles"), 1))
+    keys = store(known.select("template", F.explode(template_keys).alias("key")).distinct(), "license-keys")
     if keys.count() <= most_broadcast:
         keys = F.broadcast(keys)
-    # The keys are a column of their own: exploded in place, each would copy the document's shingles.
-    asked = (
-        shingles(docs.select("doc_id", "text"))
-        .withColumn("keys", F.concat("shingles", window_keys(F.col("shingles"), STEP)))
-        .select("doc_id", "shingles", F.explode("keys").alias("key"))
+    texts = docs.select("doc_id", "text")
+    asked = shingles(texts).select(
+        "doc_id", F.explode(F.concat("shingles", window_keys(F.col("shingles"), STEP))).alias("key")
     )
-    share = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
+    retrieved = store(asked.join(keys, "key").select("doc_id", "template").distinct(), "license-candidates")
+    share = F.size(F.array_intersect("wanted", "shingles")) / F.size(F.array_distinct("wanted"))
     return (
-        asked.join(keys, "key")
+        shingles(texts.join(retrieved, "doc_id"))
+        .join(known.select("template", "license_id", F.col("shingles").alias("wanted")), "template")
         .select("doc_id", "license_id", share.alias("containment"))
-        .where(F.col("containment") >= threshold)
         .groupBy("doc_id", "license_id")
         .agg(F.max("containment").alias("containment"))
+        .where(F.col("containment") >= threshold)
     )
