@@ -1,14 +1,13 @@
 """License scan: find license notices in documents, with built-in functions only.
 
 Texts are compared by shingles of five words.  Windows of eight shingles overlap
-by half; each has a few MinHash values, and one equal value (a band of one row)
+by half; each has two MinHash values, and one equal value (a band of one row)
 makes a template a candidate.  Notices too short for that are retrieved by any
 one of their shingles.
 
 Retrieval misses nothing that verification would accept: where four fifths of a
 long template's shingles are present, changes leave a stretch of at least eleven
-in place, which holds a whole window; equal windows agree in every band.  The
-further bands find windows that were changed themselves.
+in place, which holds a whole window, and equal windows agree in every band.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ SHINGLE = 5
 WINDOW = 8
 STEP = 4
 #: One band for each of these numbers, which turn one hash into several by exclusive or.
-MASKS = [0, 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D]
+MASKS = [0, 0x5851F42D4C957F2D]
 
 #: License ids and notices that name or state them.
 NOTICES = [
