@@ -319,10 +319,10 @@ def _loop(prepared, params, iterations, start, start_iteration, on_step, previou
         began = time.perf_counter()
         new_state = step(state, prepared, params).checkpoint(eager=True)
         metrics = new_state.agg(*step_metrics(params)).first()
-        stats = StepStats(k, int(metrics["delta"]), float(metrics["rank_sum"]), 0.0)
+        elapsed = time.perf_counter() - began
+        stats = StepStats(k, int(metrics["delta"]), float(metrics["rank_sum"]), elapsed)
         if on_step is not None:
             on_step(k, new_state.select("node", "rank"), stats)
-        stats.elapsed_s = time.perf_counter() - began
         log.info(
             "step %d: delta %d, rank total %.9g, %.3f s",
             k, stats.delta, stats.rank_sum, stats.elapsed_s,

@@ -27,6 +27,7 @@ from linkrank.sinks.reports import (
     write_lines,
     write_ranked,
 )
+from linkrank.session import path_exists, refuse_existing
 from linkrank.sinks.snapshots import SnapshotTable
 
 
@@ -84,6 +85,8 @@ def ranking(
     ``start_iteration`` continue from ranks saved elsewhere.
     """
     spark = g.vertices.sparkSession
+    if out is not None and mode == "errorifexists":
+        refuse_existing(spark, *(f"{out}/{part}" for part in ("results_ranked", "statistics", "history")))
     own = prepared is None
     prepared = prepared or prepare(g, params)
     try:
@@ -91,9 +94,9 @@ def ranking(
         hook = None
         if snapshots is not None:
             hook = snapshots.hook()
-            done = snapshots.completed_steps()
+            done = snapshots.completed_steps(start_iteration)
             if iterations > 0:
-                done = done[:iterations]
+                done = done[: max(0, iterations - start_iteration)]
             if done:
                 last = done[-1]
                 previous = done
@@ -134,6 +137,7 @@ def analyze_text(
     params: RankParams = RankParams(),
     strict: bool = False,
     mode: str = "errorifexists",
+    snapshots: SnapshotTable | None = None,
 ) -> Analysis:
     """The complete run over an adjacency-text file or folder.
 
@@ -146,7 +150,7 @@ def analyze_text(
     lines = read_adjacency(spark, path)
     if strict:
         check_strict(strict_violations(lines))
-    return analyze(text_graph(lines), out, iterations, params, mode=mode)
+    return analyze(text_graph(lines), out, iterations, params, mode=mode, snapshots=snapshots)
 
 
 def analyze(
@@ -156,13 +160,22 @@ def analyze(
     params: RankParams = RankParams(),
     k: int = 10,
     mode: str = "errorifexists",
+    snapshots: SnapshotTable | None = None,
 ) -> Analysis:
     """Profile, rank and report: the complete run, in the order it needs.
 
     The vertex table is computed once and shared by the profile and the
-    ranking.
+    ranking.  With ``snapshots`` every step's ranks are kept, and a run that
+    was stopped continues after its last complete step and keeps the graph
+    report that it finds.
     """
+    spark = g.vertices.sparkSession
+    resumed = snapshots is not None and bool(snapshots.completed_steps())
+    reported = resumed and out is not None and path_exists(spark, f"{out}/Graph_property/_SUCCESS")
+    if out is not None and mode == "errorifexists":
+        parts = ["results_ranked", "statistics", "history"] + ([] if reported else ["Graph_property"])
+        refuse_existing(spark, *(f"{out}/{part}" for part in parts))
     vertices = g.vertices.select("node", "out_degree").checkpoint(eager=True)
     g = Graph(vertices, g.edges)
-    summary, _ = graph_report(g, out, "node", mode)
-    return Analysis(summary, ranking(g, out, iterations, params, k, mode))
+    summary, _ = graph_report(g, None if reported else out, "node", mode)
+    return Analysis(summary, ranking(g, out, iterations, params, k, mode, snapshots=snapshots))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +49,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if any path exists, so that a long job doesn't fail at its end."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} exists; choose another folder or allow overwriting")

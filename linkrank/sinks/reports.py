@@ -29,7 +29,7 @@ LINES_SCHEMA = T.StructType(
 REPORT_TITLE = "Graph Property Summary:\t"
 REPORT_DETAILS = "Following are details of each node's out-degrees:"
 # Wording of the run-statistics report.
-STATS_TOP_HEADER = "Top 10 largest page rank nodes are:"
+STATS_TOP_HEADER = "Highest ranks, best first:"
 
 
 def _numbered(rows: list) -> DataFrame:

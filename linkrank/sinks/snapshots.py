@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.rank import HISTORY_SCHEMA, StepStats
+from linkrank.session import is_missing_path
 
 
 class SnapshotTable:
@@ -43,18 +44,22 @@ class SnapshotTable:
     def history(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
-    def completed_steps(self) -> list[StepStats]:
-        """Recorded steps 1..c without gaps (at most one row per step, few rows)."""
+    def completed_steps(self, after: int = 0) -> list[StepStats]:
+        """Recorded steps ``after + 1``..c without gaps (at most one row per step, few rows)."""
         hist = self.history()
         if hist is None:
             return []
         rows = sorted(hist.collect(), key=lambda r: r.iteration)
         steps: list[StepStats] = []
         for r in rows:
-            if r.iteration != len(steps) + 1:
+            if r.iteration <= after:
+                continue
+            if r.iteration != after + len(steps) + 1:
                 break
             steps.append(StepStats(r.iteration, r.delta, r.rank_sum, r.elapsed_s))
         return steps

@@ -7,8 +7,9 @@ host, first_seen)`` lists known pages, with some exact repeats.
 
 Graph semantics: each distinct ``(src_id, link_pos)`` with a non-null
 ``dst_id`` is one edge ``src_id -> dst_id`` (copies count once; repeated
-targets and self-links count).  Nodes are the pages of ``web_nodes`` plus
-every edge endpoint; targets that were never fetched become dangling nodes.
+targets and self-links count).  Nodes are the pages of ``web_nodes``, every
+``src_id``, also when none of its links was resolved, and every ``dst_id``;
+targets that were never fetched become dangling nodes.
 """
 
 from __future__ import annotations
@@ -49,10 +50,13 @@ def page_ids(web_nodes: DataFrame) -> DataFrame:
 
 
 def crawl_graph(link_edges: DataFrame, web_nodes: DataFrame) -> Graph:
-    """Graph of the crawl: clean links as edges, pages plus endpoints as nodes."""
+    """Graph of the crawl: clean links as edges; pages and both ends of links as nodes."""
     links = clean_links(link_edges)
     edges = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
-    return Graph.from_edges(edges, web_nodes.select(F.col("node_id").alias("node")))
+    sources = unresolved_links(link_edges).select(F.col("src_id").alias("node"))
+    return Graph.from_edges(
+        edges, web_nodes.select(F.col("node_id").alias("node")).unionByName(sources)
+    )
 
 
 def crawl_vertices(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
@@ -67,9 +71,14 @@ def crawl_vertices(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
             )
         ).alias("_r")
     ).select("_r.node_id", "_r._out", F.lit(False).alias("_page"))
+    no_links = F.lit(0).cast("long").alias("_out")
     rows = rows.unionByName(
         web_nodes.where(F.col("node_id").isNotNull()).select(
-            "node_id", F.lit(0).cast("long").alias("_out"), F.lit(True).alias("_page")
+            "node_id", no_links, F.lit(True).alias("_page")
+        )
+    ).unionByName(
+        unresolved_links(link_edges).where(F.col("src_id").isNotNull()).select(
+            F.col("src_id").alias("node_id"), no_links, F.lit(False).alias("_page")
         )
     )
     return rows.groupBy("node_id").agg(
@@ -122,6 +131,15 @@ def _as_issue_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
     return one_row.select(F.explode(F.array(*cells)).alias("r")).select("r.issue", "r.rows")
 
 
+def strict_violations(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
+    """What strict mode rejects, as ``(issue, node)``: targets that are no page, and repeated pages."""
+    unknown = undeclared_targets(link_edges, web_nodes).select(
+        F.lit("undeclared_target").alias("issue"), F.col("node_id").alias("node")
+    )
+    repeated = web_nodes.groupBy(F.col("node_id").alias("node")).agg(F.count("*").alias("n")).where("n > 1")
+    return unknown.unionByName(repeated.select(F.lit("repeated_page").alias("issue"), "node"))
+
+
 def undeclared_targets(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
     """Never-fetched targets ``(node_id, in_links, linking_pages)``.
 

@@ -52,7 +52,7 @@ def test_analyze_writes_three_reports(spark, scratch):
     assert stats[0] == "number of iterations = 16"
     assert stats[1].startswith("execution time for first 10 runs = ")
     assert stats[2].startswith("total execution time = ")
-    assert stats[3:5] == ["", "Top 10 largest page rank nodes are:"]
+    assert stats[3:5] == ["", "Highest ranks, best first:"]
     assert [s.split("\t")[0] for s in stats[5:]] == ["c", "a", "d", "b", "e"]
     with pytest.raises(AnalysisException):
         runs.graph_report(graph_of(spark, FIVE), out)
