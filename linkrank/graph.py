@@ -5,7 +5,8 @@ A :class:`Graph` is two DataFrames:
 * ``vertices(node, out_degree)`` - one row per node, isolated and dangling
   nodes included; ``out_degree`` counts the node's edges.
 * ``edges(src, dst)`` - one row per link, a bag: repeated links and
-  self-loops are rows of their own and act as weights when ranking.
+  self-loops are rows of their own and act as weights when ranking.  Where
+  a column ``m`` is given, a row stands for that many links; ranking reads it.
 
 Node ids are opaque: strings for text graphs (never parsed as numbers) or
 64-bit integers for crawl graphs.  Extra vertex columns are carried along.

@@ -40,7 +40,7 @@ from __future__ import annotations
 import logging
 import time
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 from typing import Callable
 
@@ -100,6 +100,7 @@ class Run:
     ranks: DataFrame
     steps: list[StepStats] = field(default_factory=list)
     num_nodes: int = 0
+    previous: DataFrame | None = None  # ranks before the last step, if this run made it
 
     @property
     def iterations(self) -> int:
@@ -165,7 +166,8 @@ def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None
         spark.sparkContext.defaultParallelism,
         -(-int(sizes.e) // int(params.rows_per_task)),
     )
-    weighted = g.edges.groupBy("src", "dst").agg(F.count("*").cast("double").alias("m"))
+    links = F.sum("m") if "m" in g.edges.columns else F.count("*")
+    weighted = g.edges.groupBy("src", "dst").agg(links.cast("double").alias("m"))
     chunked = _assign_chunks(weighted, vertices, params)
     blocks = (
         chunked.checkpoint(eager=True)
@@ -339,7 +341,31 @@ def _loop(prepared, params, iterations, start, start_iteration, on_step, previou
                 raise ConvergenceError(
                     f"no convergence after {k} steps (last delta {stats.delta})"
                 )
-    return Run(state.select("node", "rank"), steps, prepared.num_nodes)
+    previous = state.select("node", F.col("prev_rank").alias("rank"))
+    return Run(state.select("node", "rank"), steps, prepared.num_nodes, previous)
+
+
+def settled_ranks(
+    prepared: PreparedGraph, params: RankParams = RankParams(), precision: float = 1e-13
+) -> DataFrame:
+    """``(node, rank)`` that endless steps lead to, whatever the starting ranks.
+
+    A step shrinks the summed distance to those ranks by the damping factor at
+    least, so the last step's movement bounds what is left.  Steps end when that
+    bound is below ``precision`` of the rank total.  They start at the floor
+    rank, which is nearer to the end than 1.0 in a large graph.
+    """
+    floor = params.teleport() / max(1, prepared.num_nodes)
+    with static_plans(prepared.vertices.sparkSession, prepared.partitions or None):
+        state = initial_state(prepared, replace(params, initial=floor))
+        while True:
+            state = step(state, prepared, params).checkpoint(eager=True)
+            moved, total = state.agg(
+                F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)),
+                F.coalesce(F.sum("rank"), F.lit(0.0)),
+            ).first()
+            if moved * params.damping / (1 - params.damping) <= precision * total:
+                return state.select("node", "rank")
 
 
 def rank(

@@ -19,6 +19,7 @@ from linkrank.sinks.reports import statistics_lines
 from linkrank.sinks.snapshots import SnapshotTable
 from linkrank.sources import checkpoints as ck
 from linkrank.sources import crawl
+from linkrank.sources.text import check_strict
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -142,6 +143,45 @@ def edge_analyze(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def edge_analyze_restartable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A complete run that can be stopped and resumed; the top 10 with their ranks after every step."""
+    g = load_graph(spark, tables_dir)
+    return analyze_restartable(g, scratch_path(spark, "crawl_restartable"))
+
+
+def analyze_restartable(g: Graph, folder: str, params: RankParams = RankParams()) -> DataFrame:
+    """Profile, rank and report ``g``, keeping every step's ranks in ``folder``.
+
+    Starting again with the same folder continues after the last complete step.
+    Returns ``(position, node_id, iteration, rank)`` of the ten best nodes.
+    """
+    steps = SnapshotTable(g.vertices.sparkSession, f"{folder}/snapshots")
+    a = runs.analyze(g, f"{folder}/report", params=params, mode="overwrite", snapshots=steps)
+    best = F.broadcast(a.ranking.top.select("position", "node"))
+    return _as_ids(steps.table().join(best, "node")).select("position", "node_id", "iteration", "rank")
+
+
+def edge_analyze_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside links to or from unknown pages, then make a complete strict run over the rest."""
+    links, pages = _tables(spark, tables_dir)
+    out = scratch_path(spark, "crawl_strict")
+    checked = crawl.links_between_pages(links, pages).checkpoint(eager=True)
+    checked.where("not known").drop("known").write.parquet(f"{out}/quarantine")
+    return analyze_strict(
+        checked.where("known").drop("known"), _as_ids(crawl.page_ids(pages)), f"{out}/report"
+    )
+
+
+def analyze_strict(links: DataFrame, pages: DataFrame, out: str) -> DataFrame:
+    """Profile, rank and report a crawl without defects: ``(node_id, out_degree, rank)``.
+
+    Fails before any other work if a link has an end that is no page, or a page has several rows.
+    """
+    check_strict(crawl.strict_violations(links, pages))
+    a = runs.analyze(crawl.crawl_graph(links, pages), out)
+    return _as_ids(a.vertices.join(a.ranking.run.ranks, "node"))
+
+
 def with_urls(top: DataFrame, pages: DataFrame) -> DataFrame:
     """Attach each page's url to a short (top-k) list of node ids.
 

@@ -41,6 +41,7 @@ class Ranking:
 class Analysis:
     summary: DataFrame
     ranking: Ranking
+    vertices: DataFrame
 
 
 def summarize(vertices: DataFrame, node: str = "node") -> DataFrame:
@@ -178,4 +179,4 @@ def analyze(
     vertices = g.vertices.select("node", "out_degree").checkpoint(eager=True)
     g = Graph(vertices, g.edges)
     summary, _ = graph_report(g, None if reported else out, "node", mode)
-    return Analysis(summary, ranking(g, out, iterations, params, k, mode, snapshots=snapshots))
+    return Analysis(summary, ranking(g, out, iterations, params, k, mode, snapshots=snapshots), vertices)

@@ -19,6 +19,7 @@ from linkrank.session import read_table, scratch_path
 from linkrank.sinks.reports import ranked_lines, write_lines
 from linkrank.sinks.snapshots import SnapshotTable
 from linkrank.sources.text import (
+    check_strict,
     edge_list,
     parse_adjacency,
     strict_violations,
@@ -173,6 +174,18 @@ def text_rank_restartable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_restartable(load_graph(spark, tables_dir), scratch_path(spark, "text_restartable"))
 
 
+def text_rank_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of the curated text graph; fails if a target has no line or a node has several."""
+    lines = read_table(spark, tables_dir, "curated_lines").select("line")
+    return rank_strict(lines, scratch_path(spark, "text_strict"))
+
+
+def rank_strict(lines: DataFrame, out: str) -> DataFrame:
+    """Rank the graph of adjacency ``lines`` to convergence, after the strict check passes."""
+    check_strict(strict_violations(lines))
+    return runs.ranking(text_graph(lines), out).run.ranks
+
+
 def rank_restartable(g: Graph, folder: str, params: RankParams = RankParams()) -> DataFrame:
     """Rank ``g`` to convergence, keeping snapshots in ``folder``.
 

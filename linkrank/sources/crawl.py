@@ -59,6 +59,49 @@ def crawl_graph(link_edges: DataFrame, web_nodes: DataFrame) -> Graph:
     )
 
 
+def links_between_pages(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
+    """One row per distinct ``(src_id, link_pos)``, with ``known``: whether both ends are pages.
+
+    A page that a large share of all links point to makes one large join key,
+    which the adaptive skew join splits.
+    """
+    pages = page_ids(web_nodes)
+    links = link_edges.select("src_id", "link_pos", "dst_id", "seen_at").dropDuplicates(LINK_KEY)
+    for end in ("src", "dst"):
+        known = pages.select(F.col("node").alias(f"{end}_id"), F.lit(True).alias(f"_{end}"))
+        links = links.join(known, f"{end}_id", "left")
+    known = F.col("_src").isNotNull() & F.col("_dst").isNotNull()
+    return links.select("src_id", "link_pos", "dst_id", "seen_at", known.alias("known"))
+
+
+def site_graph(link_edges: DataFrame, web_nodes: DataFrame) -> Graph:
+    """Graph of hosts: each clean link between pages with a host links their hosts.
+
+    Links are counted per ``(source host, target page)`` before the target's host
+    is looked up, so a page that many link to brings one row per host to that join.
+    """
+    hosts = (
+        web_nodes.where("node_id is not null and host is not null")
+        .groupBy("node_id")
+        .agg(F.min("host").alias("host"))
+    )
+    sources = hosts.select(F.col("node_id").alias("src_id"), F.col("host").alias("src"))
+    targets = hosts.select(F.col("node_id").alias("dst_id"), F.col("host").alias("dst"))
+    edges = (
+        clean_links(link_edges)
+        .join(sources, "src_id")
+        .groupBy("src", "dst_id")
+        .agg(F.count("*").alias("m"))
+        .join(targets, "dst_id")
+        .groupBy("src", "dst")
+        .agg(F.sum("m").alias("m"))
+    )
+    rows = edges.select(F.col("src").alias("node"), "m").unionByName(
+        web_nodes.where("host is not null").select(F.col("host").alias("node"), F.lit(0).cast("long").alias("m"))
+    )
+    return Graph(rows.groupBy("node").agg(F.sum("m").alias("out_degree")), edges)
+
+
 def crawl_vertices(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
     """Vertex table ``(node_id, out_degree, declared)``; declared = a known page."""
     links = clean_links(link_edges)
@@ -132,9 +175,10 @@ def _as_issue_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
 
 
 def strict_violations(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
-    """What strict mode rejects, as ``(issue, node)``: targets that are no page, and repeated pages."""
-    unknown = undeclared_targets(link_edges, web_nodes).select(
-        F.lit("undeclared_target").alias("issue"), F.col("node_id").alias("node")
+    """What strict mode rejects, as ``(issue, node)``: link ends that are no page, and repeated pages."""
+    ends = link_edges.select(F.explode(F.array("src_id", "dst_id")).alias("node")).where("node is not null")
+    unknown = ends.distinct().join(page_ids(web_nodes), "node", "left_anti").select(
+        F.lit("unknown_page").alias("issue"), "node"
     )
     repeated = web_nodes.groupBy(F.col("node_id").alias("node")).agg(F.count("*").alias("n")).where("n > 1")
     return unknown.unionByName(repeated.select(F.lit("repeated_page").alias("issue"), "node"))
