@@ -211,6 +211,30 @@ def test_licenses(spark):
     assert licenses.find_licenses(docs.limit(0), licenses.notices(spark)).count() == 0
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    texts = dict(licenses.full_texts())
+    header = "GNU %s Public License as published by the Free Software Foundation, either version %s of the License"
+    want = [(texts[i], {i}) for i in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "AGPL-3.0", "GPL-2.0", "GPL-3.0", "MIT")]
+    want += [(header % ("General", "3"), {"GPL-3.0"}), (header % ("General", "2"), {"GPL-2.0"}), (header % ("Lesser General", "3"), {"LGPL-3.0"})]
+    want += [(texts["BSD-2-Clause"] + BASE + texts["BSD-3-Clause"], {"BSD-2-Clause", "BSD-3-Clause"})]
+    want += [("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"})]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(want)], "doc_id long, text string")
+    got = {i: set() for i in range(len(want))}
+    for r in licenses.find_licenses(docs, licenses.notices(spark)).collect():
+        got[r.doc_id].add(r.license_id)
+    assert got == {i: ids for i, (_, ids) in enumerate(want)}
+
+
+def test_edited_license_is_found_anywhere(spark):
+    notice = next(t for i, t in licenses.NOTICES if i == "MIT" and t.startswith("Permission"))
+    words = notice.split()
+    words[14] = "two words"
+    docs = spark.createDataFrame([(i, "x " * i + " ".join(words)) for i in range(8)], "doc_id long, text string")
+    only = spark.createDataFrame([("MIT", notice)], "license_id string, text string")
+    found = licenses.find_licenses(docs, only).collect()
+    assert {(r.doc_id, r.containment) for r in found} == {(i, 0.8) for i in range(8)}
+
+
 def test_rendezvous_moves_records_to_the_new_shard_only(spark):
     keys = spark.range(20_000).withColumn("text", F.lit("x"))
     weights = [1.0, 2.0, 0.0, 1.0]
