@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.graph import Graph
+from linkrank.graph import Graph, link_count
 
 SUMMARY_COLUMNS = [
     "num_nodes",
@@ -69,7 +69,7 @@ def in_degrees(g: Graph) -> DataFrame:
     Edges are counted per target first; the partial aggregation turns a
     hub's millions of incoming rows into one row per task.
     """
-    counts = g.edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("in_degree"))
+    counts = g.edges.groupBy(F.col("dst").alias("node")).agg(link_count(g.edges).alias("in_degree"))
     return g.vertices.select("node").join(counts, "node", "left").select(
         "node", F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree")
     )
@@ -93,7 +93,7 @@ def link_anomalies(edges: DataFrame) -> DataFrame:
     Counted per ``(src, dst)`` pair first, then per source, both with
     map-side partial aggregation.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("m"))
+    pairs = edges.groupBy("src", "dst").agg(link_count(edges).alias("m"))
     per_src = pairs.groupBy(F.col("src").alias("node")).agg(
         F.sum(F.when(F.col("src") == F.col("dst"), F.col("m")).otherwise(0))
         .cast("long")
@@ -106,9 +106,10 @@ def link_anomalies(edges: DataFrame) -> DataFrame:
 def contributions(g: Graph, ranks: DataFrame) -> DataFrame:
     """``(src, dst, contribution)``: each node's rank split evenly over its links.
 
-    One row per edge; nodes without links send nothing.  The edge side of the
-    join is keyed by source, so a node with a huge link list is one skewed
-    key: the adaptive skew-join split handles it.
+    One row per row of ``g.edges``; where that stands for several links, it
+    carries the contribution of all of them.  Nodes without links send nothing.
+    The edge side of the join is keyed by source, so a node with a huge link
+    list is one skewed key: the adaptive skew-join split handles it.
     """
     senders = (
         g.vertices.where(F.col("out_degree") > 0)
@@ -116,7 +117,8 @@ def contributions(g: Graph, ranks: DataFrame) -> DataFrame:
         .join(ranks.select(F.col("node").alias("src"), "rank"), "src")
         .select("src", (F.col("rank") / F.col("out_degree")).alias("contribution"))
     )
-    return g.edges.join(senders, "src").select("src", "dst", "contribution")
+    m = F.col("m") if "m" in g.edges.columns else F.lit(1)
+    return g.edges.join(senders, "src").select("src", "dst", (F.col("contribution") * m).alias("contribution"))
 
 
 def declaration_violations(declared: DataFrame, edges: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def declaration_violations(declared: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(
             F.col("dst").alias("node"),
             F.lit(0).cast("long").alias("_decl"),
-            F.lit(1).cast("long").alias("_refs"),
+            (F.col("m") if "m" in edges.columns else F.lit(1)).cast("long").alias("_refs"),
         )
     )
     return violations_from_rows(rows)

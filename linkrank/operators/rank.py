@@ -12,13 +12,12 @@ converging run stops at the first step whose delta is 0 and fails when
 
 How it runs on a cluster
 ------------------------
-* The edge bag is collapsed once into weighted edges ``(src, dst, m)`` and
+* The edge bag is collapsed once into counted edges ``(src, dst, m)`` and
   each source's links are cut into blocks ``(src, chunk)`` of at most
   ``chunk_size`` links (chunk = hash of the target).  A node with a huge
   link list therefore spreads over many tasks instead of one.
-* The blocks are written to a checkpoint (lineage cut), hash-partitioned on
-  ``(src, chunk)`` and persisted, so later steps never shuffle the edges:
-  each step shuffles only one share row per block plus the partial sums.
+* The blocks are hash-partitioned on ``(src, chunk)``, written to a checkpoint
+  (lineage cut) and persisted, so later steps never shuffle the edges: each step shuffles only one share row per block plus the partial sums.
 * A step sends ``rank / outdeg`` to each of a node's blocks, joins the
   blocks, multiplies by the link weight and sums per target with a
   map-side partial aggregate (hub targets collapse before the shuffle).
@@ -38,6 +37,7 @@ How it runs on a cluster
 from __future__ import annotations
 
 import logging
+import math
 import time
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -50,7 +50,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.graph import Graph
-from linkrank.session import checkpoint_root, shuffle_partitions
+from linkrank.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -133,50 +133,51 @@ class PreparedGraph:
     blocks: DataFrame  # src, chunk, dst, m  (persisted, partitioned by src, chunk)
     num_nodes: int
     partitions: int = 0
+    _identity: dict[str, str] | None = None
+
+    def identity(self) -> dict[str, str]:
+        """What tells this graph from others: its sizes and hashes that ignore the order of rows."""
+        if self._identity is None:
+            nodes = self.vertices.agg(F.bit_xor(F.xxhash64("node", "out_degree"))).first()[0]
+            links, edges = self.blocks.agg(F.sum("m"), F.bit_xor(F.xxhash64("src", "dst", "m"))).first()
+            self._identity = {
+                "nodes": str(self.num_nodes),
+                "edges": str(int(links or 0)),
+                "hash of nodes": str(nodes),
+                "hash of edges": str(edges),
+            }
+        return self._identity
 
     def release(self) -> None:
         self.blocks.unpersist()
 
 
 def prepare(g: Graph, params: RankParams = RankParams(), partitions: int | None = None) -> PreparedGraph:
-    """Collapse, block, checkpoint and persist the edges of ``g`` for ranking.
+    """Cut the edges of ``g`` into blocks and keep these where the steps need them.
 
     The loop's partition count follows the data: about ``rows_per_task``
     link rows per task, and at least the cluster's default parallelism,
-    unless ``partitions`` is given.
+    unless ``partitions`` is given.  The blocks are written after their
+    shuffle, so an executor lost later costs a read, not a shuffle.
     """
     spark = g.vertices.sparkSession
-    checkpoint_root(spark)
-    chunk = int(params.chunk_size)
+    g = g.keep()
+    blocks_of = F.ceil(F.col("out_degree") / F.lit(int(params.chunk_size))).cast("long")
     vertices = g.vertices.select(
-        "node",
-        F.col("out_degree").cast("long").alias("out_degree"),
-        F.when(
-            F.col("out_degree") > 0,
-            F.ceil(F.col("out_degree") / F.lit(chunk)).cast("long"),
-        )
-        .otherwise(F.lit(0).cast("long"))
-        .alias("nchunks"),
-    ).checkpoint(eager=True)
-    sizes = vertices.agg(
-        F.count("*").alias("n"), F.coalesce(F.sum("out_degree"), F.lit(0)).alias("e")
-    ).first()
-    num_nodes = int(sizes.n)
-    parts = partitions or max(
-        spark.sparkContext.defaultParallelism,
-        -(-int(sizes.e) // int(params.rows_per_task)),
+        "node", F.col("out_degree").cast("long").alias("out_degree"), blocks_of.alias("nchunks")
     )
-    links = F.sum("m") if "m" in g.edges.columns else F.count("*")
-    weighted = g.edges.groupBy("src", "dst").agg(links.cast("double").alias("m"))
-    chunked = _assign_chunks(weighted, vertices, params)
-    blocks = (
-        chunked.checkpoint(eager=True)
-        .repartition(parts, "src", "chunk")
-        .sortWithinPartitions("src", "chunk")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    blocks.count()
-    return PreparedGraph(vertices, blocks, num_nodes, parts)
+    n, links = vertices.agg(F.count("*"), F.coalesce(F.sum("out_degree"), F.lit(0))).first()
+    parts = partitions or max(spark.sparkContext.defaultParallelism, -(-int(links) // int(params.rows_per_task)))
+    with static_plans(spark, parts):
+        blocks = (
+            _assign_chunks(g.edges, vertices, params)
+            .repartition(parts, "src", "chunk")
+            .sortWithinPartitions("src", "chunk")
+            .checkpoint()
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        blocks.count()
+    return PreparedGraph(vertices, blocks, int(n), parts)
 
 
 def _assign_chunks(weighted: DataFrame, vertices: DataFrame, params: RankParams) -> DataFrame:
@@ -198,7 +199,7 @@ def _assign_chunks(weighted: DataFrame, vertices: DataFrame, params: RankParams)
         "src",
         F.coalesce(F.pmod(F.xxhash64("dst"), F.col("nchunks")), F.lit(0).cast("long")).alias("chunk"),
         "dst",
-        "m",
+        F.col("m").cast("double").alias("m"),
     )
 
 
@@ -353,12 +354,15 @@ def settled_ranks(
     A step shrinks the summed distance to those ranks by the damping factor at
     least, so the last step's movement bounds what is left.  Steps end when that
     bound is below ``precision`` of the rank total.  They start at the floor
-    rank, which is nearer to the end than 1.0 in a large graph.
+    rank, which is nearer to the end than 1.0 in a large graph.  Without rounding
+    errors the bound is reached within the steps counted here; if twice as many
+    don't reach it, ``precision`` is too small for sums of this size.
     """
     floor = params.teleport() / max(1, prepared.num_nodes)
+    most = 2 * math.ceil(math.log(precision * (1 - params.damping)) / math.log(params.damping))
     with static_plans(prepared.vertices.sparkSession, prepared.partitions or None):
         state = initial_state(prepared, replace(params, initial=floor))
-        while True:
+        for _ in range(most):
             state = step(state, prepared, params).checkpoint(eager=True)
             moved, total = state.agg(
                 F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)),
@@ -366,6 +370,7 @@ def settled_ranks(
             ).first()
             if moved * params.damping / (1 - params.damping) <= precision * total:
                 return state.select("node", "rank")
+    raise ConvergenceError(f"ranks still move by {moved:g} of {total:g} after {most} steps")
 
 
 def rank(

@@ -28,12 +28,10 @@ def approx_text_distinct_nodes(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_edge_distinct_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated node count of the crawl graph, never-fetched targets included."""
-    links = read_table(spark, tables_dir, "link_edges").where(F.col("dst_id").isNotNull())
+    links = read_table(spark, tables_dir, "link_edges")
     pages = read_table(spark, tables_dir, "web_nodes")
-    ids = (
-        pages.select(F.col("node_id").alias("id"))
-        .unionByName(links.select(F.col("src_id").alias("id")))
-        .unionByName(links.select(F.col("dst_id").alias("id")))
+    ids = pages.select(F.col("node_id").alias("id")).unionByName(
+        links.select(F.explode(F.array("src_id", "dst_id")).alias("id"))
     )
     return approx.approx_distinct(ids.where(F.col("id").isNotNull()), "id")
 

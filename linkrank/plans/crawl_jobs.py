@@ -14,7 +14,7 @@ from linkrank.graph import Graph
 from linkrank.operators import profile
 from linkrank.operators.rank import RankParams, prepare
 from linkrank.plans import runs
-from linkrank.session import read_table, scratch_path
+from linkrank.session import lasting_path, read_table, scratch_path
 from linkrank.sinks.reports import statistics_lines
 from linkrank.sinks.snapshots import SnapshotTable
 from linkrank.sources import checkpoints as ck
@@ -27,8 +27,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def load_graph(spark: SparkSession, tables_dir: str) -> Graph:
-    links, pages = _tables(spark, tables_dir)
-    return crawl.crawl_graph(links, pages)
+    return crawl.crawl_graph(*_tables(spark, tables_dir))
 
 
 def _as_ids(df: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def edge_out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edge_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming links per node, 0 when none; exposes the hub pages."""
-    return _as_ids(profile.in_degrees(load_graph(spark, tables_dir)))
+    return _as_ids(profile.in_degrees(load_graph(spark, tables_dir).keep()))
 
 
 def edge_out_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +130,8 @@ def edge_run_statistics_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def edge_analyze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile, rank to convergence and report; the top 10 pages with urls."""
-    links, pages = _tables(spark, tables_dir)
-    a = runs.analyze(crawl.crawl_graph(links, pages), scratch_path(spark, "crawl_analyze"))
+    _, pages = _tables(spark, tables_dir)
+    a = runs.analyze(load_graph(spark, tables_dir), scratch_path(spark, "crawl_analyze"))
     top = _as_ids(a.ranking.top)
     return with_urls(top, pages).select(
         "position",
@@ -146,7 +145,7 @@ def edge_analyze(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_analyze_restartable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A complete run that can be stopped and resumed; the top 10 with their ranks after every step."""
     g = load_graph(spark, tables_dir)
-    return analyze_restartable(g, scratch_path(spark, "crawl_restartable"))
+    return analyze_restartable(g, lasting_path(spark, "crawl_restartable", tables_dir))
 
 
 def analyze_restartable(g: Graph, folder: str, params: RankParams = RankParams()) -> DataFrame:
@@ -158,7 +157,8 @@ def analyze_restartable(g: Graph, folder: str, params: RankParams = RankParams()
     steps = SnapshotTable(g.vertices.sparkSession, f"{folder}/snapshots")
     a = runs.analyze(g, f"{folder}/report", params=params, mode="overwrite", snapshots=steps)
     best = F.broadcast(a.ranking.top.select("position", "node"))
-    return _as_ids(steps.table().join(best, "node")).select("position", "node_id", "iteration", "rank")
+    ranks = steps.table(last=a.ranking.run.iterations)
+    return _as_ids(ranks.join(best, "node")).select("position", "node_id", "iteration", "rank")
 
 
 def edge_analyze_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +199,8 @@ def with_urls(top: DataFrame, pages: DataFrame) -> DataFrame:
 
 def edge_rank_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Converged ranks summed per host, to see which sites hold the rank."""
-    links, pages = _tables(spark, tables_dir)
-    r = runs.ranking(crawl.crawl_graph(links, pages), scratch_path(spark, "crawl_converged"))
+    _, pages = _tables(spark, tables_dir)
+    r = runs.ranking(load_graph(spark, tables_dir), scratch_path(spark, "crawl_converged"))
     return rank_by_host(_as_ids(r.run.ranks), pages)
 
 
@@ -240,12 +240,9 @@ def edge_rank_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checkpoint_inputs(spark: SparkSession, tables_dir: str):
-    g = load_graph(spark, tables_dir)
-    vertices = g.vertices.select("node", "out_degree").checkpoint(eager=True)
-    g = Graph(vertices, g.edges)
-    n = vertices.count()
-    node_ids = vertices.select(F.col("node").alias("node_id"))
-    return g, node_ids, n, read_table(spark, tables_dir, "rank_checkpoints")
+    g = load_graph(spark, tables_dir).keep()
+    node_ids = g.vertices.select(F.col("node").alias("node_id"))
+    return g, node_ids, g.vertices.count(), read_table(spark, tables_dir, "rank_checkpoints")
 
 
 def checkpoint_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,11 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkrank.graph import Graph
 from linkrank.operators.order import top_k
 from linkrank.operators.profile import graph_summary
-from linkrank.operators.rank import PreparedGraph, RankParams, Run, iterate, prepare
+from linkrank.operators.rank import PreparedGraph, RankParams, Run, StepStats, iterate, prepare
 from linkrank.sinks.reports import (
     graph_report_lines,
     statistics_lines,
@@ -58,9 +59,11 @@ def graph_report(
 
     Returns ``(summary, report_lines)``.
     """
-    vertices = g.vertices.select(node, "out_degree").checkpoint(eager=True)
+    vertices = g.vertices.select(node, "out_degree")
+    if not g.kept:
+        vertices = vertices.checkpoint()
     summary = summarize(vertices, node)
-    lines = graph_report_lines(summary, vertices, node).checkpoint(eager=True)
+    lines = graph_report_lines(summary, vertices, node).checkpoint()
     if out is not None:
         write_lines(lines, f"{out}/Graph_property", mode)
     return summary, lines
@@ -82,8 +85,9 @@ def ranking(
 
     With ``snapshots`` every step is stored before the next one starts, and
     a run finds the newest complete snapshot and continues from it, so a
-    stopped run resumes with the same final result.  ``start`` and
-    ``start_iteration`` continue from ranks saved elsewhere.
+    stopped run resumes with the same final result.  Snapshots of another graph
+    or of other settings are refused.  ``start`` and ``start_iteration`` continue
+    from ranks saved elsewhere.
     """
     spark = g.vertices.sparkSession
     if out is not None and mode == "errorifexists":
@@ -91,36 +95,53 @@ def ranking(
     own = prepared is None
     prepared = prepared or prepare(g, params)
     try:
-        previous = None
-        hook = None
+        done = []
         if snapshots is not None:
-            hook = snapshots.hook()
-            done = snapshots.completed_steps(start_iteration)
-            if iterations > 0:
-                done = done[: max(0, iterations - start_iteration)]
-            if done:
-                last = done[-1]
-                previous = done
-                start = snapshots.ranks(last.iteration)
-                start_iteration = last.iteration
-                if iterations <= 0 and last.delta == 0:
-                    run = Run(start.select("node", "rank"), done, prepared.num_nodes)
-                    return _finish(spark, run, out, k, mode)
-        run = iterate(
-            prepared,
-            params,
-            iterations=iterations,
-            start=start,
-            start_iteration=start_iteration,
-            on_step=hook,
-            previous_steps=previous,
-        )
+            snapshots.claim(run_identity(prepared, params, start, start_iteration))
+            done = needed_steps(snapshots.completed_steps(start_iteration), iterations)
+        if done:
+            start, start_iteration = snapshots.ranks(done[-1].iteration), done[-1].iteration
+        if done and iterations <= 0 and done[-1].delta == 0:
+            run = Run(start.select("node", "rank"), done, prepared.num_nodes)
+        else:
+            run = iterate(
+                prepared,
+                params,
+                iterations=iterations,
+                start=start,
+                start_iteration=start_iteration,
+                on_step=snapshots and snapshots.hook(),
+                previous_steps=done,
+            )
         return _finish(spark, run, out, k, mode)
     finally:
         if own:
             prepared.release()
 
 
+def run_identity(
+    prepared: PreparedGraph, params: RankParams, start: DataFrame | None = None, start_iteration: int = 0
+) -> dict[str, str]:
+    """What a run's steps depend on: the graph, the settings and where the run starts."""
+    begin = "initial rank"
+    if start is not None:
+        begin = str(start.agg(F.bit_xor(F.xxhash64("node", "rank"))).first()[0])
+    return prepared.identity() | {
+        "damping": repr(float(params.damping)),
+        "initial rank": repr(float(params.initial)),
+        "tolerance": repr(float(params.tolerance)),
+        "start": f"{start_iteration}, {begin}",
+    }
+
+
+def needed_steps(done: list[StepStats], iterations: int) -> list[StepStats]:
+    """The stored steps that a run would make itself: a longer run may have left more."""
+    if iterations > 0:
+        return [s for s in done if s.iteration <= iterations]
+    settled = next((i for i, s in enumerate(done, 1) if s.delta == 0), len(done))
+    return done[:settled]
+
+
 def _finish(spark, run: Run, out: str | None, k: int, mode: str) -> Ranking:
     top = top_k(run.ranks, k)
     if out is not None:
@@ -165,7 +186,7 @@ def analyze(
 ) -> Analysis:
     """Profile, rank and report: the complete run, in the order it needs.
 
-    The vertex table is computed once and shared by the profile and the
+    The graph's tables are written once and shared by the profile and the
     ranking.  With ``snapshots`` every step's ranks are kept, and a run that
     was stopped continues after its last complete step and keeps the graph
     report that it finds.
@@ -176,7 +197,13 @@ def analyze(
     if out is not None and mode == "errorifexists":
         parts = ["results_ranked", "statistics", "history"] + ([] if reported else ["Graph_property"])
         refuse_existing(spark, *(f"{out}/{part}" for part in parts))
-    vertices = g.vertices.select("node", "out_degree").checkpoint(eager=True)
-    g = Graph(vertices, g.edges)
-    summary, _ = graph_report(g, None if reported else out, "node", mode)
-    return Analysis(summary, ranking(g, out, iterations, params, k, mode, snapshots=snapshots), vertices)
+    g = g.keep()
+    prepared = prepare(g, params)
+    try:
+        if snapshots is not None:
+            snapshots.claim(run_identity(prepared, params))
+        summary, _ = graph_report(g, None if reported else out, "node", mode)
+        ranks = ranking(g, out, iterations, params, k, mode, snapshots=snapshots, prepared=prepared)
+    finally:
+        prepared.release()
+    return Analysis(summary, ranks, g.vertices)

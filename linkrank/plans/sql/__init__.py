@@ -2,26 +2,14 @@
 
 Each file reads the input tables as views under their table names and
 states a job's result in plain SQL, so the Spark jobs can be checked
-against an independent engine.  Rank files unroll the propagation steps
-as materialized CTEs.
+against an independent engine.
 """
 
 from __future__ import annotations
 
-import re
 from importlib import resources
 
-# A file may use another file's query as a subquery by naming it __<name>__.
-_INCLUDE = re.compile(r"__([a-z0-9_]+)__")
-
 
 def load(name: str) -> str:
-    """The text of ``<name>.sql``, with included queries written out."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: load(m.group(1)).strip().rstrip(";"), text)
-
-
-def names() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+    """The text of ``<name>.sql``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()

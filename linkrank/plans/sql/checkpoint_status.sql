@@ -5,7 +5,7 @@ WITH links AS (
     SELECT src_id AS src, dst_id AS dst FROM links
 ), nodes AS (
     SELECT node_id AS node FROM web_nodes WHERE node_id IS NOT NULL
-    UNION SELECT src FROM edges UNION SELECT dst FROM edges
+    UNION SELECT src_id FROM link_edges UNION SELECT dst FROM edges
 ), vertices AS (
     SELECT n.node, CAST(coalesce(d.c, 0) AS BIGINT) AS out_degree
     FROM nodes n LEFT JOIN (SELECT src, count(*) AS c FROM edges GROUP BY src) d ON n.node = d.src

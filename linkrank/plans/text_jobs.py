@@ -15,7 +15,7 @@ from linkrank.graph import Graph
 from linkrank.operators import profile
 from linkrank.operators.rank import RankParams
 from linkrank.plans import runs
-from linkrank.session import read_table, scratch_path
+from linkrank.session import lasting_path, read_table, scratch_path
 from linkrank.sinks.reports import ranked_lines, write_lines
 from linkrank.sinks.snapshots import SnapshotTable
 from linkrank.sources.text import (
@@ -48,7 +48,7 @@ def text_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(node, out_degree)`` for every node, undeclared targets at 0."""
-    return load_graph(spark, tables_dir).vertices.select("node", "out_degree")
+    return profile.out_degrees(load_graph(spark, tables_dir))
 
 
 def text_out_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def text_rank_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_rank_restartable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A converging run that snapshots every step and resumes from the newest one."""
-    return rank_restartable(load_graph(spark, tables_dir), scratch_path(spark, "text_restartable"))
+    return rank_restartable(load_graph(spark, tables_dir), lasting_path(spark, "text_restartable", tables_dir))
 
 
 def text_rank_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

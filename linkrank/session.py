@@ -8,6 +8,7 @@ session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/linkrank-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of a job that continues where an earlier run of it stopped.
+
+    It is the same for every run over ``tables_dir`` if the setting
+    ``spark.linkrank.state.dir`` names a shared folder, and new otherwise.
+    """
+    root = spark.conf.get("spark.linkrank.state.dir", None)
+    if not root:
+        return scratch_path(spark, name)
+    inputs = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{name}-{inputs}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to lay out persisted tables."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.functions.columns import decimal_text, rank_order
-from linkrank.operators.order import with_position
+from linkrank.operators.order import ranked, with_position
 from linkrank.operators.rank import Run
 
 LINES_SCHEMA = T.StructType(
@@ -139,7 +139,7 @@ def write_ranked(ranks: DataFrame, path: str, node: str = "node", mode: str = "e
     order, so the part files in name order are the ranking in order.
     """
     (
-        ranks.orderBy(*rank_order("rank", node))
+        ranked(ranks, node)
         .select(F.concat_ws("\t", F.col(node).cast("string"), decimal_text("rank")).alias("line"))
         .write.mode(mode)
         .text(path)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.graph import Graph
+from linkrank.graph import Graph, declared
 
 LINK_KEY = ["src_id", "link_pos"]
 
@@ -49,14 +49,20 @@ def page_ids(web_nodes: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def link_rows(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
+    """The crawl as link rows ``(src, dst)``; ``dst`` is null for pages and unresolved links.
+
+    Copies of a link are dropped before anything else, in one pass over the table.
+    """
+    links = link_edges.select("src_id", "link_pos", "dst_id").dropDuplicates(LINK_KEY)
+    return links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).unionByName(
+        declared(web_nodes.select(F.col("node_id").alias("node")))
+    )
+
+
 def crawl_graph(link_edges: DataFrame, web_nodes: DataFrame) -> Graph:
     """Graph of the crawl: clean links as edges; pages and both ends of links as nodes."""
-    links = clean_links(link_edges)
-    edges = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
-    sources = unresolved_links(link_edges).select(F.col("src_id").alias("node"))
-    return Graph.from_edges(
-        edges, web_nodes.select(F.col("node_id").alias("node")).unionByName(sources)
-    )
+    return Graph.from_links(link_rows(link_edges, web_nodes))
 
 
 def links_between_pages(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:
@@ -96,10 +102,8 @@ def site_graph(link_edges: DataFrame, web_nodes: DataFrame) -> Graph:
         .groupBy("src", "dst")
         .agg(F.sum("m").alias("m"))
     )
-    rows = edges.select(F.col("src").alias("node"), "m").unionByName(
-        web_nodes.where("host is not null").select(F.col("host").alias("node"), F.lit(0).cast("long").alias("m"))
-    )
-    return Graph(rows.groupBy("node").agg(F.sum("m").alias("out_degree")), edges)
+    named = declared(web_nodes.select(F.col("host").alias("node")))
+    return Graph.from_links(edges.unionByName(named, allowMissingColumns=True))
 
 
 def crawl_vertices(link_edges: DataFrame, web_nodes: DataFrame) -> DataFrame:

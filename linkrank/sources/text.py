@@ -116,7 +116,8 @@ def text_vertices(adjacency: DataFrame) -> DataFrame:
 def text_graph(lines: DataFrame, line_col: str = "line") -> Graph:
     """Build the graph of an adjacency text given as a DataFrame of lines."""
     adjacency = parse_adjacency(lines.select(line_col), line_col)
-    return Graph(text_vertices(adjacency), edge_list(adjacency))
+    links = adjacency.select(F.col("node").alias("src"), F.explode_outer("out_links").alias("dst"))
+    return Graph(text_vertices(adjacency), edge_list(adjacency), links)
 
 
 def strict_violations(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -36,6 +36,17 @@ def duck_rows(sql: str, sf_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def tables_graph(folder: str, kind: str) -> tuple[set, list]:
+    """Nodes and edges of the ``text`` or ``crawl`` graph in ``folder``, read without Spark."""
+    if kind == "text":
+        lines = [line.split() for line in duck_rows("SELECT line FROM adjacency_lines", folder)["line"]]
+        return {t for line in lines for t in line}, [(line[0], t) for line in lines if line for t in line[1:]]
+    links = duck_rows("SELECT DISTINCT src_id, link_pos, coalesce(dst_id, -1) AS dst_id FROM link_edges", folder)
+    edges = [(int(s), int(d)) for s, d in zip(links.src_id, links.dst_id) if d != -1]
+    pages = duck_rows("SELECT DISTINCT node_id FROM web_nodes", folder)["node_id"]
+    return {int(n) for n in pages} | {int(s) for s in links.src_id} | {d for _, d in edges}, edges
+
+
 def _norm(v):
     if v is None or v is pd.NaT:
         return None

@@ -12,13 +12,13 @@ from linkrank.operators.rank import RankParams, prepare, static_plans, step, ini
 from linkrank.plans import runs
 
 
-def brute_force(nodes, edges, iterations=0, d=0.85, tol=1e-3, limit=200):
+def brute_force(nodes, edges, iterations=0, d=0.85, tol=1e-3, limit=200, start=None):
     """Plain-Python version of the propagation rule, one node at a time."""
     n = len(nodes)
     out = {v: 0 for v in nodes}
     for s, _ in edges:
         out[s] += 1
-    r = {v: 1.0 for v in nodes}
+    r = start or {v: 1.0 for v in nodes}
     history = []
     k = 0
     while True:

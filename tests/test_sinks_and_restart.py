@@ -1,16 +1,18 @@
 """Written reports read back in order; snapshot restarts give the same run."""
 
+import glob
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from linkrank.operators.rank import RankParams
-from linkrank.plans import runs
-from linkrank.plans.crawl_jobs import resume_from_checkpoints
+from linkrank.operators.rank import RankParams, StepStats
+from linkrank.plans import runs, stream_jobs, text_jobs
+from linkrank.plans.crawl_jobs import analyze_restartable, resume_from_checkpoints
 from linkrank.plans.text_jobs import rank_restartable
-from linkrank.sinks.snapshots import SnapshotTable
+from linkrank.sinks.snapshots import SnapshotMismatch, SnapshotTable
+from linkrank.sources.text import text_graph
 from tests.support import graph_of
 
 FIVE = "a b c / b c / c a d / d / e"
@@ -88,6 +90,70 @@ def test_restart_after_any_step_gives_same_run(spark, scratch):
     assert {r.node: r.rank for r in again.collect()} == pytest.approx(want, rel=1e-12)
 
 
+def test_steps_of_another_graph_or_setting_are_refused(spark, scratch):
+    store = SnapshotTable(spark, f"{scratch}/steps")
+    runs.analyze(graph_of(spark, FIVE), f"{scratch}/first", snapshots=store)
+    with pytest.raises(SnapshotMismatch, match="edges"):
+        runs.analyze(graph_of(spark, FIVE + " / e a"), f"{scratch}/second", snapshots=store)
+    assert not os.path.exists(f"{scratch}/second")
+    with pytest.raises(SnapshotMismatch, match="damping"):
+        runs.ranking(graph_of(spark, FIVE), None, params=RankParams(damping=0.5), snapshots=store)
+    start = spark.createDataFrame([(n, 0.5) for n in "abcde"], "node string, rank double")
+    with pytest.raises(SnapshotMismatch, match="start"):
+        runs.ranking(graph_of(spark, FIVE), None, snapshots=store, start=start)
+    # the same links in another order are the same graph
+    same = runs.ranking(graph_of(spark, "e / d / c d a / b c / a c b"), None, snapshots=store)
+    assert same.run.iterations == 16
+
+
+def test_steps_without_a_known_graph_are_refused(spark, scratch):
+    store = SnapshotTable(spark, scratch)
+    store.write(1, spark.createDataFrame([("a", 1.0)], "node string, rank double"), StepStats(1, 0, 1.0, 0.1))
+    with pytest.raises(SnapshotMismatch):
+        runs.ranking(graph_of(spark, FIVE), None, snapshots=store)
+
+
+def test_converging_run_ignores_steps_beyond_its_end(spark, scratch):
+    g = graph_of(spark, FIVE)
+    full = runs.ranking(g, None).run
+    store = SnapshotTable(spark, f"{scratch}/snapshots")
+    runs.ranking(g, None, iterations=full.iterations + 4, snapshots=store)
+    again = runs.ranking(g, None, snapshots=store).run
+    assert again.iterations == full.iterations
+    want = {r.node: r.rank for r in full.ranks.collect()}
+    assert {r.node: r.rank for r in again.ranks.collect()} == pytest.approx(want, rel=1e-12)
+    shown = analyze_restartable(g, scratch)
+    assert shown.selectExpr("max(iteration)").first()[0] == full.iterations
+
+
+def test_jobs_keep_their_folder_when_a_setting_names_it(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    spark.conf.set("spark.linkrank.state.dir", scratch)
+    try:
+        first = {tuple(r) for r in text_jobs.text_rank_restartable(spark, folder).collect()}
+        degrees = {tuple(r) for r in stream_jobs.stream_edge_out_degrees(spark, folder).collect()}
+        written = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/*/*/*/*=*", recursive=True)}
+        assert written
+        assert {tuple(r) for r in text_jobs.text_rank_restartable(spark, folder).collect()} == first
+        assert {tuple(r) for r in stream_jobs.stream_edge_out_degrees(spark, folder).collect()} == degrees
+        assert {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/*/*/*/*=*", recursive=True)} == written
+    finally:
+        spark.conf.unset("spark.linkrank.state.dir")
+
+
+def test_complete_run_reads_its_input_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([(line,) for line in FIVE.split(" / ")], "line string")
+    runs.analyze(text_graph(lines.mapInArrow(counted, "line string")), scratch + "/out")
+    assert read.value == 5
+
+
 def test_resume_from_complete_checkpoint(spark, scratch):
     g = graph_of(spark, "1 2 3 / 2 3 / 3 1 4 / 4 / 5 5 1")
     g = type(g)(g.vertices.withColumn("node", F.col("node").cast("long")),
