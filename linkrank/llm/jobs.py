@@ -6,18 +6,23 @@ returns one row per document, piece or vector, with digests in place of texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (
     decontaminate,
     embedding_dedup,
+    fill_in_middle,
     licenses,
     packing,
+    page_text,
     quality,
     sharding,
     simhash,
     substring_dedup,
+    vector_codes,
 )
 from linkrank.llm.line_dedup import LineIndex
 from linkrank.llm.numbering import number_within
@@ -105,3 +110,38 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that every document's text names or states."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.notices(spark))
+
+
+def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight bytes, with what the code loses for it and for all of its label."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress(vectors)
+    entries = ",".join(str(x) for x in codebooks.ravel().tolist())
+    sums = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, and what its text is restored to."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.transform(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
