@@ -45,7 +45,7 @@ from decimal import Decimal
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,20 +223,25 @@ def initial_state(prepared: PreparedGraph, params: RankParams, ranks: DataFrame
     return state.checkpoint(eager=True)
 
 
+def deliver(senders: DataFrame, prepared: PreparedGraph, *results: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """What arrives at each ``node`` if ``senders`` send their values along all their links.
+
+    ``senders`` has ``node``, ``nchunks`` and the values; ``results`` aggregate
+    these, and the number of links ``m``, per receiving node, and per value of the
+    columns in ``by``.  Nodes that get nothing are absent.
+    """
+    values = [c for c in senders.columns if c not in ("node", "nchunks")]
+    chunks = F.sequence(F.lit(0).cast("long"), F.col("nchunks") - 1)
+    sent = senders.where("nchunks > 0").select(F.col("node").alias("src"), F.explode(chunks).alias("chunk"), *values)
+    return sent.join(prepared.blocks, ["src", "chunk"]).groupBy(F.col("dst").alias("node"), *by).agg(*results)
+
+
 def step(state: DataFrame, prepared: PreparedGraph, params: RankParams) -> DataFrame:
     """One synchronous step: new state with ``rank`` and ``prev_rank``."""
     n = prepared.num_nodes
     base = params.teleport() / n if n else 0.0
-    shares = state.where(F.col("nchunks") > 0).select(
-        F.col("node").alias("src"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("nchunks") - 1)).alias("chunk"),
-        (F.col("rank") / F.col("out_degree")).alias("share"),
-    )
-    inflow = (
-        shares.join(prepared.blocks, ["src", "chunk"])
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum(F.col("share") * F.col("m")).alias("inflow"))
-    )
+    shares = state.select("node", "nchunks", (F.col("rank") / F.col("out_degree")).alias("share"))
+    inflow = deliver(shares, prepared, F.sum(F.col("share") * F.col("m")).alias("inflow"))
     return state.join(inflow, "node", "left").select(
         "node",
         "out_degree",
