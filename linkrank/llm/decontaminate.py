@@ -23,6 +23,7 @@ WORDS = bytes(
     b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 32
     for b in range(256)
 )
+FOUND = "hits array<struct<start: long, end: long>>, items array<string>"
 BLOCK = 8
 TABLE_BITS = 18
 
@@ -149,37 +150,58 @@ def find_passages(
     windows as sorted strings.  An item of fewer than ``window`` words is one
     window; null and wordless texts have none.  An item without an id is named
     ``null``.  Test items are searched in blocks of about ``block_bytes`` of
-    text, one pass over the documents each, so any number of them is allowed.
+    text, one pass over the documents each, so any number of them is allowed.  With
+    several blocks, the documents are written once, and each pass only adds what
+    it found.
     """
     spark = docs.sparkSession
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    fields = "n_words long, hits array<struct<start: long, end: long>>, items array<string>"
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(Windows([(r[0], (r[1] or "").encode()) for r in rows], window))
+
+    def searched(rows: DataFrame, block: int) -> DataFrame:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        shared = spark.sparkContext.broadcast(Windows([(r[0], (r[1] or "").encode()) for r in chosen], window))
         searcher: list[Searcher] = []
 
-        def search(batch, shared=shared, searcher=searcher, first=block == 0):
+        def search(batch):
             if not searcher:
                 searcher.append(Searcher(shared.value))
             counts, found = searcher[0](utf8(batch, "text"))
             n = len(counts)
-            ranges = [found[i][0] if i in found else [] for i in range(n)]
-            names = [found[i][1] if i in found else set() for i in range(n)]
-            if not first:
-                before = batch.column("hits").to_pylist()
-                ranges = [merged(r + [[h["start"], h["end"]] for h in b]) for r, b in zip(ranges, before)]
-                names = [x | set(y) for x, y in zip(names, batch.column("items").to_pylist())]
-            hits = [[{"start": a, "end": b} for a, b in r] for r in ranges]
+            hits = [[{"start": a, "end": b} for a, b in found[i][0]] if i in found else [] for i in range(n)]
+            names = [sorted(found[i][1]) if i in found else [] for i in range(n)]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            return [counts, pa.array(hits, kind), pa.array([sorted(x) for x in names], pa.list_(pa.string()))]
-
-        docs = add_columns(docs, search, fields, "text")
-        if block + 1 < blocks:
-            docs = store(docs, "searched")
-    return docs
+            return [counts, pa.array(hits, kind), pa.array(names, pa.list_(pa.string()))]
+
+        return add_columns(rows, search, f"n_words long, {FOUND}", "text")
+
+    if blocks == 1:
+        return searched(docs, 0)
+    own = [c for c in docs.columns if c.lower() not in ("n_words", "hits", "items")]
+    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*own).alias("doc")), "searched")
+    texts = rows.select("row", "doc.text")
+    passes = [store(searched(texts, block).drop("text"), "found-passages") for block in range(blocks)]
+    counts = passes[0].select("row", "n_words")
+    found = passes[0]
+    for more in passes[1:]:
+        found = found.unionByName(more)
+
+    def join(batches):
+        for batch in batches:
+            hits = [merged([[h["start"], h["end"]] for part in row for h in part]) for row in batch.column("hits").to_pylist()]
+            names = [sorted({x for part in row for x in part}) for row in batch.column("items").to_pylist()]
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            hits = pa.array([[{"start": a, "end": b} for a, b in r] for r in hits], kind)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), hits, pa.array(names, pa.list_(pa.string()))], names=["row", "hits", "items"]
+            )
+
+    lists = found.where(F.size("items") > 0).groupBy("row")
+    lists = lists.agg(F.collect_list("hits").alias("hits"), F.collect_list("items").alias("items"))
+    whole = store(lists.mapInArrow(join, f"row long, {FOUND}"), "found-passages")
+    none = lambda name: F.coalesce(name, F.array().cast(whole.schema[name].dataType)).alias(name)
+    return rows.join(counts, "row").join(whole, "row", "left").select("doc.*", "n_words", none("hits"), none("items"))
 
 
 def merged(ranges: list[list[int]]) -> list[list[int]]:

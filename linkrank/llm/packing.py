@@ -32,8 +32,10 @@ from linkrank.llm.batches import add_columns, parts
 from linkrank.llm.numbering import number_within
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space before a space: there the split pattern looks beyond the next word.
-LOOSE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] "
+#: A text may hold this mark, which is one token then, numbered after those of the vocabulary.
+MARK = "<|endoftext|>"
+#: White space before a space, where the split pattern looks beyond the next word, and the mark.
+LOOSE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] |<\|endoftext\|>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,13 +49,14 @@ class WordEncoder:
 
     A byte-pair token never crosses the border before a space that follows a
     non-space, so such words are encoded alone.  Texts with white space before
-    a space are encoded whole.
+    a space and those with a ``MARK`` are encoded whole.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encode = tiktoken.Encoding(
-            "words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        marks = {MARK: max(ranks.values(), default=-1) + 1}
+        encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks)
+        self.encode = encoding.encode_ordinary
+        self.encode_whole = lambda text: encoding.encode(text, allowed_special="all")
 
     def __call__(self, texts: pa.Array, end: int | None = None, step: int = 500):
         """Yield the ids of ``step`` texts at a time, and where each text's ids begin.
@@ -66,8 +69,8 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         ids, sizes = array("I"), array("q")
 
-        def add(text: str) -> None:
-            found = self.encode(text)
+        def add(text: str, encode=self.encode) -> None:
+            found = encode(text)
             ids.extend(found)
             sizes.append(len(found))
 
@@ -79,7 +82,7 @@ class WordEncoder:
         # A first word has no space before it; a loose text is one word.
         for i, text in enumerate(pc.if_else(loose, texts, firsts).to_pylist()):
             codes[borders[i]] = len(sizes)
-            add(text)
+            add(text, self.encode_whole if MARK in text else self.encode)
         known, size = np.frombuffer(ids, np.uint32), np.frombuffer(sizes, np.int64)
         begins = np.cumsum(size) - size
         for at in range(0, len(texts), step):

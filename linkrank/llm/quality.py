@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import add_columns, utf8
+from linkrank.llm.batches import add_columns, store, utf8
 
 TABLE_BITS = 18
 #: Long texts are described in pieces of this many bytes, so memory stays bounded.
@@ -103,11 +103,13 @@ def calibrated(model: QualityModel, rows: list[np.ndarray], good: np.ndarray) ->
     return QualityModel(model.weights, model.bias, *line.tolist())
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, most: int = 6000, most_features: int = 40_000_000) -> QualityModel:
     """Fit to the texts of ``docs`` that ``labels`` (``doc_id, good``) marks as good or not.
 
     At most ``most`` labels are used, picked by a hash of ``doc_id``; a fifth of
-    them calibrates the probabilities.  Null labels don't count.  With labels of
+    them calibrates the probabilities.  Their texts may have ``most_features``
+    distinct n-grams between them, which is what the fit holds in memory (four
+    bytes each); the last labels are left out beyond that.  Null labels don't count.  With labels of
     one kind only, or none, every text gets the same score.
     """
     chosen = labels.where("doc_id is not null and good is not null").select("doc_id", "good")
@@ -116,7 +118,12 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> QualityModel:
     described = add_columns(
         sample, lambda batch: [[features(t).astype(np.int32) for t in utf8(batch, "text")]], "entries array<int>", "text"
     )
-    table = described.select("doc_id", "good", "entries").toArrow().sort_by("doc_id")
+    described = store(described.select("doc_id", "good", "entries"), "labelled-features")
+    in_order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")
+    total = F.sum(F.size("entries").cast("long")).over(in_order)
+    fitting = described.select("doc_id", total.alias("total")).where(F.col("total") <= most_features)
+    table = described.join(F.broadcast(fitting.select("doc_id").distinct()), "doc_id", "left_semi")
+    table = table.toArrow().sort_by("doc_id")
     good = np.array(table.column("good").to_pylist(), bool)
     rows = [np.asarray(x.values.to_numpy(), np.int64) for x in table.column("entries")]
     if good.all() or not good.any():

@@ -27,6 +27,8 @@ from linkrank.llm.components import connected_components, spanning_links
 
 SEED = 42
 BITS = 64
+#: By how many leading bits a crowded range is split at a time.
+SPLIT_BITS = 4
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -95,32 +97,55 @@ def meetings(prints: np.ndarray, left: np.ndarray, bits: int, most: int = 1 << 2
         yield owners[order[same]], owners[order[same + 1]]
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int, per_range: int = 1000) -> DataFrame:
+def split_ranges(rows: DataFrame, bits: int, radius: int) -> DataFrame:
+    """``rows`` in ranges with ``bits`` more leading bits, also those that changes of these bits lead to.
+
+    ``left`` counts the bits that a fingerprint may still change.
+    """
+    near = F.filter(F.array(*[F.lit(int(m)) for m in masks(bits, radius)]), lambda m: F.bit_count(m) <= F.col("left"))
+    own = F.expr(f"shiftrightunsigned(fingerprint, {BITS - bits} - lead)").bitwiseAND(F.lit((1 << bits) - 1))
+    return rows.select("node", "fingerprint", "lead", "range", "left", own.alias("own"), F.explode(near).alias("change")).select(
+        "node",
+        "fingerprint",
+        (F.col("lead") + bits).alias("lead"),
+        F.shiftleft("range", bits).bitwiseOR(F.col("own").bitwiseXOR(F.col("change"))).alias("range"),
+        (F.col("left") - F.bit_count("change")).alias("left"),
+    )
+
+
+def close_fingerprints(prints: DataFrame, max_bits: int, per_range: int = 1000, most: int = 100_000) -> DataFrame:
     """Links ``left, right`` between the nodes of distinct fingerprints that join all close ones.
 
     ``prints`` has ``node`` (long) and a distinct ``fingerprint`` in each row.
     The links are real ones, and as many as connect what is connected.  A range
-    of variants gets about ``per_range`` fingerprints of its own, and those near
-    its border; within a few bits of each other there are not many distinct ones.
+    of variants has the same leading bits, and gets about ``per_range``
+    fingerprints of its own and those near its border.  Copies of one text with
+    small changes share many leading bits; while a range has more than ``most``
+    fingerprints, it is split by further bits in the same way.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even: each side changes half of it")
     radius = max_bits // 2
     lead = max(1, int(np.ceil(np.log2(max(2, prints.count()) / per_range))))
-    near = F.array(*[F.lit(int(m)) for m in masks(lead, radius)])
-    own = F.shiftrightunsigned("fingerprint", BITS - lead)
-    routed = prints.select(
-        "node", "fingerprint", F.explode(F.transform(near, lambda m: own.bitwiseXOR(m))).alias("range")
-    )
+    whole = prints.select("node", "fingerprint", F.lit(0).alias("lead"), F.lit(0).cast("long").alias("range"), F.lit(radius).alias("left"))
+    routed = split_ranges(whole, lead, radius)
+    while lead < BITS - SPLIT_BITS:
+        counts = routed.groupBy("lead", "range").agg(F.count(F.lit(1)).alias("n"))
+        crowded = store(counts.where(F.col("n") > most).select("lead", "range"), "crowded-ranges")
+        if crowded.isEmpty():
+            break
+        crowded = F.broadcast(crowded)  # at most one for each ``most`` rows
+        split = split_ranges(routed.join(crowded, ["lead", "range"], "left_semi"), SPLIT_BITS, radius)
+        routed = store(routed.join(crowded, ["lead", "range"], "left_anti").unionByName(split), "fingerprint-ranges")
+        lead += SPLIT_BITS
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = BITS - lead
+        bits = BITS - int(rows.lead.iloc[0])
         value = rows.fingerprint.to_numpy().view(np.uint64)
         ranges = rows.range.to_numpy().astype(np.uint64)
-        used = np.bitwise_count((value >> np.uint64(bits)) ^ ranges).astype(np.int64)
         moved = (value & np.uint64((1 << bits) - 1)) | (ranges << np.uint64(bits))
         a, b = [], []
-        for one, two in meetings(moved, radius - used, bits):
+        for one, two in meetings(moved, rows.left.to_numpy().astype(np.int64), bits):
             close = np.bitwise_count(value[one] ^ value[two]) <= max_bits
             one, two = spanning_links(one[close], two[close], len(value))
             a.append(one)
@@ -130,7 +155,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int, per_range: int = 1000)
         node = rows.node.to_numpy()
         return pd.DataFrame({"left": node[one], "right": node[two]})
 
-    return routed.groupBy("range").applyInPandas(link, "left long, right long")
+    return routed.groupBy("lead", "range").applyInPandas(link, "left long, right long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:

@@ -4,7 +4,8 @@ A document is cut into pieces of about a thousand characters, at borders that no
 token crosses.  The leaves of its tree hold the pieces' characters and tokens,
 every node above the sum of its two children, and the root the whole document.
 An edit re-encodes the pieces that it touches, and a neighbour where it touches
-a border, and then updates the sums above them.
+a border, and then updates the sums above them.  A long insertion becomes pieces
+of its own, so later edits within it stay cheap.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from linkrank.llm.batches import add_columns
 from linkrank.llm.packing import SPLIT
 
 PIECE = 1000
+#: A piece that edits made longer than this is cut anew.
+LONGEST = 4 * PIECE
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 ARROW_TREE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 
@@ -42,11 +45,11 @@ class TokenTree:
         self.chars, self.tokens, self.first = chars, tokens, len(chars) // 2
 
     @classmethod
-    def of(cls, pieces: list[str], count) -> TokenTree:
+    def of(cls, pieces: list[str], tokens: list[int]) -> TokenTree:
         width = 1 << (len(pieces) - 1).bit_length()
         sums = np.zeros((2, 2 * width), np.int32)
         sums[0, width : width + len(pieces)] = [len(p) for p in pieces]
-        sums[1, width : width + len(pieces)] = [count(p) for p in pieces]
+        sums[1, width : width + len(pieces)] = tokens
         for node in range(width - 1, 0, -1):
             sums[:, node] = sums[:, 2 * node] + sums[:, 2 * node + 1]
         return cls(*sums)
@@ -90,7 +93,18 @@ class TokenTree:
             pieces[leaf] = ""
             self.put(leaf, 0, 0)
         pieces[low] = changed
-        self.put(low, len(changed), count(changed))
+        if len(changed) > LONGEST:
+            new = cut(changed)
+            known = self.tokens[self.first :].tolist()
+            known[low : low + 1] = [count(p) for p in new]
+            pieces[low : low + 1] = new
+            used = [i for i, p in enumerate(pieces) if p]
+            pieces[:] = [pieces[i] for i in used]
+            whole = TokenTree.of(pieces, [known[i] for i in used])
+            self.chars, self.tokens, self.first = whole.chars, whole.tokens, whole.first
+            pieces += [""] * (self.first - len(pieces))
+        else:
+            self.put(low, len(changed), count(changed))
         return len(changed)
 
 
@@ -106,7 +120,8 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def count(batch):
         made or made.append(counter(shared.value))
-        trees = [TokenTree.of(cut(text or ""), made[0]) for text in batch.column("text").to_pylist()]
+        pieces = [cut(text or "") for text in batch.column("text").to_pylist()]
+        trees = [TokenTree.of(p, [made[0](x) for x in p]) for p in pieces]
         return [
             pa.array([int(t.tokens[1]) for t in trees], pa.int64()),
             pa.array([{"chars": t.chars, "tokens": t.tokens} for t in trees], ARROW_TREE),
@@ -120,7 +135,8 @@ def apply_edits(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     ``edits`` is an array of ``start, end, text``: characters from ``start`` to
     ``end`` (exclusive) of the old text are replaced.  Ranges are clipped to the
-    text and to the start of the next edit.  ``n_encoded`` counts the characters
+    text and to the start of the next edit.  A null text inserts nothing, and edits
+    that are null or lack a start or an end are left out.  ``n_encoded`` counts the characters
     that had to be encoded again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -132,7 +148,8 @@ def apply_edits(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for text, sums, edits in zip(*(batch.column(c).to_pylist() for c in ("text", "token_tree", "edits"))):
             tree = TokenTree(np.array(sums["chars"], np.int32), np.array(sums["tokens"], np.int32))
             pieces, stop, n = tree.pieces(text or ""), len(text or ""), 0
-            for e in sorted(edits or [], key=lambda e: (e["start"], e["end"]), reverse=True):
+            edits = [e for e in edits or [] if e and None not in (e["start"], e["end"])]
+            for e in sorted(edits, key=lambda e: (e["start"], e["end"]), reverse=True):
                 start = min(max(0, e["start"]), stop)
                 n += tree.edit(pieces, start, min(max(start, e["end"]), stop), e["text"] or "", made[0])
                 stop = start

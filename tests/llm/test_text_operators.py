@@ -47,7 +47,6 @@ def grouped(ids, linked):
 
 def test_packing_round_trip(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     packed = packing.pack(packing.token_pieces(docs, packing.default_ranks(), 512), 512)
     found = packed.orderBy("doc_id", "piece").collect()
     for doc_id, text in rows:
@@ -137,6 +136,20 @@ def test_simhash_finds_every_close_pair():
         assert joined == wanted
 
 
+def test_crowded_ranges_of_fingerprints_are_split(spark):
+    pick = np.random.default_rng(8)
+    family = np.uint64(0xABCD << 48) | pick.integers(0, 1 << 30, 300, np.uint64)  # all share 34 leading bits
+    near = family[:150] ^ (np.uint64(1) << pick.integers(0, 64, 150).astype(np.uint64)) ^ (np.uint64(1) << pick.integers(0, 64, 150).astype(np.uint64))
+    prints = np.unique(np.concatenate([family, near]))
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(prints.view(np.int64).tolist())], "node long, fingerprint long")
+    links = simhash.close_fingerprints(table, 4, most=100)
+    found = {frozenset(r) for r in links.collect()}
+    close = lambda i, j: (int(prints[i]) ^ int(prints[j])).bit_count() <= 4
+    assert all(close(*pair) for pair in found)
+    ids = range(len(prints))
+    assert grouped(ids, lambda i, j: i == j or frozenset((i, j)) in found) == grouped(ids, close)
+
+
 def test_line_index_is_reversible(spark, docs, rows):
     def cleaned(index, table, lines):
         got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in index.clean(table).collect()}
@@ -195,6 +208,8 @@ def test_quality_on_held_out_rows(spark):
     got = quality.score(table, model).collect()
     assert all(0 <= r.score <= 1 for r in got)
     assert all((r.score >= 0.5) == r.good for r in got if 100 <= r.doc_id < 900)
+    few = quality.train(table, table.select("doc_id", "good"), most_features=0)
+    assert quality.score(table, few).select("score").distinct().count() == 1
     one_kind = quality.train(table, table.where("good").select("doc_id", "good"))
     assert quality.score(table, one_kind).select("score").distinct().count() == 1
     assert quality.score(table.limit(0), quality.train(table, table.limit(0))).count() == 0

@@ -12,7 +12,7 @@ def test_tree_follows_random_edits():
         text = "".join(pick.choices(bits, k=pick.choice([0, 3, 900, 3000])))
         pieces = cut(text)
         assert "".join(pieces) == text
-        tree = TokenTree.of(pieces, count)
+        tree = TokenTree.of(pieces, [count(p) for p in pieces])
         assert tree.tokens[1] == count(text)
         pieces = tree.pieces(text)
         for _ in range(8):
@@ -38,3 +38,21 @@ def test_counts_of_tables(spark):
     assert (got[2].text, got[2].n_tokens, got[2].n_encoded) == ("", 0, 0)
     assert (got[3].text, got[3].n_tokens) == ("new", count("new"))
     assert count_tokens(docs.limit(0), ranks).count() == 0
+
+
+def test_long_insertions_and_incomplete_edits(spark):
+    ranks = packing.default_ranks()
+    count = counter(ranks)
+    edits = "array<struct<start: int, end: int, text: string>>"
+    text = "some words here " * 200
+    inserted = " and more of them" * 20_000
+    docs = spark.createDataFrame(
+        [(1, text, [(100, 100, inserted), (None, 3, "x"), (2, None, "y"), None, (0, 4, None)])], f"doc_id int, text string, edits {edits}"
+    )
+    once = apply_edits(count_tokens(docs, ranks), ranks)
+    row = once.first()
+    want = text[4:100] + inserted + text[100:]
+    assert row.text == want and row.n_tokens == count(want)
+    again = apply_edits(once.drop("edits", "n_encoded").selectExpr("*", f"cast(array(struct(170000, 170001, 'Q')) as {edits}) as edits"), ranks).first()
+    assert again.text == want[:170000] + "Q" + want[170001:] and again.n_tokens == count(again.text)
+    assert again.n_encoded < 3000
