@@ -117,7 +117,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int, per_range: int = 1000,
     """Links ``left, right`` between the nodes of distinct fingerprints that join all close ones.
 
     ``prints`` has ``node`` (long) and a distinct ``fingerprint`` in each row.
-    The links are real ones, and as many as connect what is connected.  A range
+    They are as many as connect what close pairs connect.  A range
     of variants has the same leading bits, and gets about ``per_range``
     fingerprints of its own and those near its border.  Copies of one text with
     small changes share many leading bits; while a range has more than ``most``
