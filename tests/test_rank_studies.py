@@ -9,7 +9,7 @@ from linkrank.sinks.snapshots import SnapshotTable
 from linkrank.plans import runs
 from linkrank.sources.crawl import crawl_graph, links_between_pages
 from linkrank.sources.text import StrictModeError
-from linkrank.streaming.jobs import incremental_rank
+from linkrank.streaming.jobs import exact_rank
 from tests.test_rank_properties import brute_force
 
 LINKS = "src_id long, dst_id long, seen_at timestamp, link_pos int"
@@ -130,6 +130,6 @@ def test_exact_streamed_ranks_equal_a_cold_run(spark, crawl, scratch, rows):
     if not rows:
         spark.createDataFrame([], LINKS).write.parquet(f"{scratch}/in")
     stream = spark.readStream.schema(LINKS).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
-    got = incremental_rank(stream, crawl[1], f"{scratch}/out", exact=True).collect()
+    got = exact_rank(stream, crawl[1], f"{scratch}/out").collect()
     ranks, _ = brute_force(*parts(rows))
     assert {r.node_id: r["rank"] for r in got} == pytest.approx(ranks, rel=1e-12)

@@ -6,6 +6,7 @@ arrive again at the very end, as a late re-delivery.
 """
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from linkrank.operators.profile import graph_summary
 from linkrank.plans import crawl_jobs as cj
 from linkrank.plans import text_jobs as tj
 from linkrank.streaming import jobs
+from linkrank.streaming.live_ranks import LiveRanks, incremental_rank
 from linkrank.streaming.state import table_stream
-from tests.support import compare
+from tests.support import compare, tables_graph
+from tests.test_rank_properties import brute_force
 
 
 def split_table(spark, src_dir, name, folder, parts=4, late_copies=True):
@@ -116,15 +119,32 @@ def test_text_streams(spark, data_dir, scratch):
     assert spark.read.parquet(f"{out_p}/profiles").count() == 4
 
 
+def test_live_ranks_follow_batches(spark, scratch):
+    """Pages that gain links, new pages, repeated and unresolved links: always the settled ranks."""
+    pick = random.Random(6)
+    edges = [(pick.randrange(300), pick.randrange(300)) for _ in range(1500)] + [(7, None), (1000, None)]
+    pages = spark.createDataFrame([(n,) for n in range(320)], "node_id long")
+    live = LiveRanks(pages, scratch, precision=1e-4)
+    batches = [edges, [(3, 5), (3, 5), (3, 400), (400, 3), (2000, None)], [(401, 402)]]
+    seen = []
+    for i, batch in enumerate(batches):
+        seen += batch
+        live.add(spark.createDataFrame(batch, "src_id long, dst_id long"), i)
+        if i == 1:  # a batch that is delivered again changes nothing
+            live.add(spark.createDataFrame(batch, "src_id long, dst_id long"), i)
+        nodes = set(range(320)) | {n for e in seen for n in e if n is not None}
+        want, _ = brute_force(nodes, [e for e in seen if e[1] is not None], iterations=250, limit=300)
+        got = {r.node_id: r["rank"] for r in live.ranks().collect()}
+        assert got == pytest.approx(want, rel=2e-3)
+    # the last batch wrote its own pages only
+    assert spark.read.parquet(f"{scratch}/nodes/changes/batch_id=2").count() == 2
+
+
 def test_incremental_rank_tracks_the_graph(spark, link_stream_folder):
     src, folder, files = link_stream_folder
     pages = spark.read.parquet(os.path.join(src, "web_nodes.parquet"))
-    out = os.path.join(folder, "rank")
-    move_in(folder, files)
-    got = jobs.incremental_rank(table_stream(spark, folder, "link_edges", 2), pages, out)
-    cold = cj.edge_rank_converged(spark, src)
-    g = {r.node_id: r.rank for r in got.collect()}
-    c = {r.node_id: r.rank for r in cold.collect()}
-    assert set(g) == set(c)
-    # warm starts settle to the same fixed point within the stop rule's reach
-    assert max(abs(g[k] - c[k]) for k in c) < 0.01
+    job = lambda stream, out: incremental_rank(stream, pages, out)
+    got = {r.node_id: r["rank"] for r in run_twice(spark, folder, files, job, os.path.join(folder, "rank")).collect()}
+    settled, _ = brute_force(*tables_graph(src, "crawl"), iterations=150)
+    assert got.keys() == settled.keys()
+    assert sum(abs(got[n] - settled[n]) for n in got) < 0.01 * sum(settled.values())
