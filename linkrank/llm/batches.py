@@ -36,7 +36,7 @@ def add_columns(df: DataFrame, fn: Callable[[pa.RecordBatch], list], fields: str
     return df.mapInArrow(run, T.StructType(kept + new.fields))
 
 
-def parts(batches, column: str, most: int = 16 << 20):
+def parts(batches, column: str, most: int = 8 << 20):
     """Cut Arrow batches so that each part's ``column`` has about ``most`` bytes, or one row."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
