@@ -40,3 +40,10 @@ def test_crawl_estimates(spark, data_dir, scale):
     for node, est in got.items():
         assert exact[node] >= 0.009 * e
         assert abs(est - exact[node]) <= 0.001 * e
+
+
+def test_pages_with_only_unresolved_links_count_as_nodes(spark, scratch):
+    links = [(i, None, None, 0) for i in range(100)] + [(0, 500, None, 1)]
+    spark.createDataFrame(links, "src_id long, dst_id long, seen_at timestamp, link_pos int").write.parquet(f"{scratch}/link_edges.parquet")
+    spark.createDataFrame([(900,)], "node_id long").write.parquet(f"{scratch}/web_nodes.parquet")
+    assert abs(aj.approx_edge_distinct_nodes(spark, scratch).first()[0] - 102) <= 5
