@@ -1,15 +1,21 @@
 """Substring dedup: documents as factors of the text that came before them.
 
-A relative Lempel-Ziv parse writes a document as factors, each the longest
-stretch that already occurs in a reference, here every document with a smaller
-id.  Only factors of at least ``size`` words matter: they are the duplicates.
-
-The reference is indexed by blocks of words chosen by their content: of all
-blocks within any stretch of ``size`` words, the one with the smallest hash.
-Equal stretches choose equal blocks, so a stretch whose block occurs in no other
-document is new, which settles nearly all text with few rows.  Around shared
-blocks every window of ``size`` words is looked up, so factor borders are exact
-and a long factor is found wherever the parse would have cut it.
+A relative Lempel-Ziv parse writes a document as factors, each a longest stretch
+that also occurs in a reference.  Factors of at least ``size`` words are the
+duplicates.  The reference is the documents themselves, cut into overlapping
+blocks, and a document is parsed against every block of a document with a smaller
+id that can hold such a factor:
+
+* Marks find these blocks.  Of all short stretches within any ``size`` words, the
+  one with the smallest hash is the mark, so equal passages have equal marks.
+  Each mark stands for one block, that of the first document that has it.
+* The parse goes from left to right and takes the longest factor at each place.
+  A passage may begin inside one factor and end behind it, so after each factor
+  it goes on with the first ``size`` words that cross the factor's end.
+* ``size`` words around a shared mark that are in no factor may still repeat a
+  later document than the mark's first.  Only these are compared by their hashes
+  across all documents, which keeps the result exact however many different texts
+  surround a common phrase.
 """
 
 from __future__ import annotations
@@ -27,6 +33,8 @@ from linkrank.llm.batches import add_columns, parts, store, utf8
 #: Odd factors of two polynomial hashes, which together have 128 bits.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
+FACTOR_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
 
 @lru_cache(maxsize=8)
 def powers(factor: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,108 +75,192 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return np.stack([stretch_hashes(words, size, f) for f in FACTORS], axis=1).view(np.int64)
 
 
+def longest_factors(words: np.ndarray, reference: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """A greedy parse: ranges of ``words`` that are stretches of ``reference``, of ``size`` entries or more.
+
+    Every ``size`` consecutive words that ``reference`` holds lie in one of the ranges.
+    """
+    known, first = np.unique(stretch_hashes(reference, size), return_index=True)
+    hashes = stretch_hashes(words, size)
+    if not len(known) or not len(hashes):
+        return []
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    starts = np.flatnonzero(known[at] == hashes)
+    factors, i = [], 0
+    while i < len(starts):
+        start = int(starts[i])
+        n = common_length(words[start:], reference[first[at[start]] :])
+        if n >= size:
+            factors.append((start, start + n))
+        i = int(np.searchsorted(starts, start + max(1, n - size + 1)))
+    return factors
+
+
+def common_length(a: np.ndarray, b: np.ndarray) -> int:
+    """How many entries ``a`` and ``b`` have in common from their start on."""
+    done, step, most = 0, 128, min(len(a), len(b))
+    while done < most:
+        end = min(done + step, most)
+        differ = np.flatnonzero(a[done:end] != b[done:end])
+        if len(differ):
+            return done + int(differ[0])
+        done, step = end, step * 4
+    return most
+
+
+def reference_words(blocks: list[bytes]) -> np.ndarray:
+    """The words of all reference blocks in a row, with a stop after each that equals no word's hash by design."""
+    stop = np.array([xxhash.xxh64_intdigest(b" ")], np.uint64)
+    return np.concatenate([x for b in blocks for x in (word_hashes(b), stop)]) if blocks else stop
+
+
 def duplicate_factors(docs: DataFrame, size: int = 50) -> DataFrame:
     """``docs`` plus ``n_words`` and ``factors``.
 
     ``factors`` lists the ranges of words, ``start`` to ``end`` (exclusive), in
     which every window of ``size`` words also starts in a document with a
     smaller ``doc_id``.  ``doc_id`` must be unique and not null.  Null text has
-    no words.
+    no words.  Columns of ``docs`` with these two names are replaced.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
+    stride, length = 2 * size, 4 * size  # of reference blocks: each holds all windows around its marks
 
     def describe(batch):
-        n, whole, blocks = [], [], []
+        n, whole, marks, places = [], [], [], []
         for text in utf8(batch, "text"):
             words = word_hashes(text)
+            found, first = np.unique(chosen_blocks(words, size), return_index=True)
             n.append(len(words))
             whole.append(xxhash.xxh3_128_digest(words.tobytes()))
-            blocks.append(np.unique(chosen_blocks(words, size)).view(np.int64))
-        return [n, pa.array(whole, pa.binary()), pa.array(blocks, pa.list_(pa.int64()))]
+            marks.append(found.view(np.int64))
+            places.append(first // stride)
+        longs = pa.list_(pa.int64())
+        return [n, pa.array(whole, pa.binary()), pa.array(marks, longs), pa.array(places, longs)]
 
     described = store(
-        add_columns(texts, describe, "n_words long, whole binary, blocks array<long>", "text").drop("text"),
-        "blocks",
+        add_columns(
+            texts, describe, "n_words long, whole binary, marks array<long>, places array<long>", "text"
+        ).drop("text"),
+        "marks",
     )
-    # Of documents with the same words only the first is searched; the others are one factor.
+    # Of documents with the same words only the first is parsed; the others are one factor.
     originals = store(described.groupBy("whole").agg(F.min("doc_id").alias("doc_id")), "originals")
     long_ones = described.where(F.col("n_words") >= size)
-    blocks = long_ones.join(originals, ["whole", "doc_id"], "left_semi").select(
-        "doc_id", F.explode("blocks").alias("block")
+    marks = long_ones.join(originals, ["whole", "doc_id"], "left_semi").select(
+        "doc_id", F.explode(F.arrays_zip("marks", "places")).alias("m")
     )
+    marks = marks.select("doc_id", F.col("m.marks").alias("mark"), F.col("m.places").alias("place"))
     shared = store(
-        blocks.groupBy("block").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("block"),
-        "shared-blocks",
+        marks.groupBy("mark")
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
+        .select("mark", F.col("first.doc_id").alias("source"), F.col("first.place").alias("block")),
+        "shared-marks",
+    )
+
+    def cut_blocks(batches):
+        for part in parts(batches, "text"):
+            of, numbers, cut = [], [], []
+            for i, (text, blocks) in enumerate(zip(utf8(part, "text"), part.column("blocks").to_pylist())):
+                words = text.split()
+                cut += [b" ".join(words[b * stride : b * stride + length]) for b in blocks]
+                numbers += blocks
+                of += [i] * len(blocks)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("source").take(pa.array(of, pa.int64())), pa.array(numbers, pa.int64()), pa.array(cut, pa.binary())],
+                names=["source", "block", "words"],
+            )
+
+    sources = shared.groupBy("source").agg(F.collect_set("block").alias("blocks"))
+    reference = texts.withColumnRenamed("doc_id", "source").join(sources, "source")
+    reference = store(reference.mapInArrow(cut_blocks, f"source {id_type}, block long, words binary"), "reference-blocks")
+
+    met = store(marks.select("doc_id", "mark").join(shared, "mark"), "documents-of-marks")
+    own = F.when(F.col("source") == F.col("doc_id"), F.col("block")).otherwise(-1)
+    around = met.groupBy("doc_id").agg(F.collect_list(F.struct("mark", own.alias("own"))).alias("around"))
+    given = (
+        met.where("source < doc_id")
+        .select("doc_id", "source", "block")
+        .distinct()
+        .join(reference, ["source", "block"])
+        .groupBy("doc_id")
+        .agg(F.collect_list("words").alias("given"))
     )
-    around = blocks.join(shared, "block").groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
 
-    def look_up(batches):
+    def unsettled_windows(words, around, factors):
+        """Where windows with a shared mark start that lie in no factor and not in the mark's own block."""
+        known, own = (around.field(f).to_numpy() for f in ("mark", "own"))
+        order = np.argsort(known)
+        known, own = known[order], own[order]
+        chosen = chosen_blocks(words, size).view(np.int64)
+        at = np.minimum(np.searchsorted(known, chosen), len(known) - 1)
+        into = np.arange(len(chosen)) - own[at] * stride
+        left = (known[at] == chosen) & ((own[at] < 0) | (into < 0) | (into > length - size))
+        for start, end in factors:
+            left[start : end - size + 1] = False
+        return np.flatnonzero(left)
+
+    def parse(batches):
         for part in parts(batches, "text"):
-            doc, found = [], []
-            for i, (text, blocks) in enumerate(zip(utf8(part, "text"), part.column("blocks"))):
+            of, starts, ends, hashes = [], [], [], []
+            for i, (text, given) in enumerate(zip(utf8(part, "text"), part.column("given"))):
                 words = word_hashes(text)
-                near = np.isin(chosen_blocks(words, size), blocks.values.to_numpy().view(np.uint64))
-                found.append(np.unique(windows(words, size)[near], axis=0))
-                doc.append(np.full(len(found[-1]), i))
-            if found:
-                both = np.concatenate(found)
+                factors = longest_factors(words, reference_words(given.as_py() or []), size)
+                rest = unsettled_windows(words, part.column("around")[i].values, factors)
+                of.append(np.full(len(factors) + len(rest), i))
+                starts += [np.array([f[0] for f in factors], np.int64), rest]
+                ends += [np.array([f[1] for f in factors], np.int64), rest + size]
+                hashes += [np.zeros((len(factors), 2), np.int64), windows(words, size)[rest]]
+            if of:
+                both = np.concatenate(hashes)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(np.concatenate(doc))), pa.array(both[:, 0]), pa.array(both[:, 1])],
-                    names=["doc_id", "h1", "h2"],
+                    [part.column("doc_id").take(pa.array(np.concatenate(of)))]
+                    + [pa.array(x) for x in (np.concatenate(starts), np.concatenate(ends), both[:, 0], both[:, 1])],
+                    names=["doc_id", "start", "end", "h1", "h2"],
                 )
 
-    looked_up = store(
-        texts.join(around, "doc_id").mapInArrow(look_up, f"doc_id {id_type}, h1 long, h2 long"), "windows"
+    parsed = store(
+        texts.join(around, "doc_id")
+        .join(given, "doc_id", "left")
+        .mapInArrow(parse, f"doc_id {id_type}, start long, end long, h1 long, h2 long"),
+        "factors",
     )
+    unsettled = parsed.where("h1 != 0 OR h2 != 0")
     repeated = store(
-        looked_up.groupBy("h1", "h2").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last"),
+        unsettled.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
         "repeated-windows",
     )
-    seen = (
-        looked_up.join(repeated, ["h1", "h2"])
-        .where("doc_id > _first")
+    ranges = (
+        parsed.where("h1 = 0 AND h2 = 0")
+        .select("doc_id", "start", "end")
+        .unionByName(unsettled.join(repeated, ["h1", "h2"]).where("doc_id > first").select("doc_id", "start", "end"))
+        .unionByName(
+            long_ones.join(originals, ["whole", "doc_id"], "left_anti").select(
+                "doc_id", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end")
+            )
+        )
         .groupBy("doc_id")
-        .agg(F.collect_list("h1").alias("_h1"), F.collect_list("h2").alias("_h2"))
-    )
-    copies = long_ones.join(originals, ["whole", "doc_id"], "left_anti").select(
-        "doc_id", F.array().cast("array<long>").alias("_h1"), F.array().cast("array<long>").alias("_h2")
-    )
-
-    def factors(batch):
-        n, out = [], []
-        for text, h1, h2 in zip(utf8(batch, "text"), batch.column("_h1"), batch.column("_h2")):
-            if not h1.is_valid:
-                n.append(len(text.split()))
-                out.append([])
-            elif not len(h1):
-                n.append(len(text.split()))
-                out.append([{"start": 0, "end": n[-1]}])
-            else:
-                words = word_hashes(text)
-                n.append(len(words))
-                known = set(zip(h1.as_py(), h2.as_py()))
-                hit = np.fromiter((tuple(w) in known for w in windows(words, size).tolist()), bool)
-                out.append(covered(np.flatnonzero(hit), size))
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return [n, pa.array(out, kind)]
-
-    parsed = add_columns(
-        docs.join(seen.unionByName(copies), "doc_id", "left"),
-        factors,
-        "n_words long, factors array<struct<start: long, end: long>>",
-        "text",
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     )
+    found = add_columns(
+        described.select("doc_id", "n_words").join(ranges, "doc_id", "left"),
+        lambda batch: [pa.array([joined(r) for r in batch.column("ranges")], FACTOR_LIST)],
+        "factors array<struct<start: long, end: long>>",
+    ).drop("ranges")
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "factors")]
-    return parsed.select(*kept, "n_words", "factors")
+    return docs.select(*kept).join(found, "doc_id").select(*kept, "n_words", "factors")
 
 
-def covered(starts: np.ndarray, size: int) -> list[dict[str, int]]:
-    """The ranges that windows of ``size`` words from the sorted ``starts`` cover; ranges that touch are one."""
-    if not len(starts):
+def joined(ranges: pa.ListScalar) -> list[dict[str, int]]:
+    """Sorted ranges, with those that touch or overlap made one; null has none."""
+    if not ranges.is_valid or not len(ranges):
         return []
-    cut = np.flatnonzero(np.diff(starts) > size) + 1
-    return [{"start": int(s[0]), "end": int(s[-1]) + size} for s in np.split(starts, cut)]
+    start, end = (ranges.values.field(f).to_numpy() for f in ("start", "end"))
+    reach = np.maximum.accumulate(end)
+    cut = np.flatnonzero(start[1:] > reach[:-1])
+    firsts, lasts = np.append(0, cut + 1), np.append(cut, len(start) - 1)
+    return [{"start": int(a), "end": int(b)} for a, b in zip(start[firsts], reach[lasts])]
 
 
 def without_factors(parsed: DataFrame) -> DataFrame:

@@ -182,7 +182,8 @@ def test_cuckoo_filter_forgets():
     assert held.holds(keys[2000:]).all() and held.holds(keys[:2000]).mean() < 0.05
 
 
-def test_repeated_passages(docs, rows):
+def check_passages(docs, rows):
+    """Compare with a plain search for every 50 words in all documents before."""
     first, want = {}, {}
     for doc_id, text in sorted(rows):
         w, gone = re.findall(r"[^\x20\x09-\x0D]+", text or ""), set()
@@ -192,10 +193,38 @@ def test_repeated_passages(docs, rows):
         want[doc_id] = (len(gone), " ".join(x for i, x in enumerate(w) if i not in gone))
     kept = substring_dedup.without_factors(substring_dedup.duplicate_factors(docs))
     assert {r.doc_id: (r.n_removed, r.text) for r in kept.collect()} == want
-    assert sum(n for n, _ in want.values()) > 300
+    return sum(n for n, _ in want.values())
+
+
+def test_repeated_passages(docs, rows):
+    assert check_passages(docs, rows) > 300
     assert substring_dedup.duplicate_factors(docs.limit(0)).count() == 0
 
 
+def test_passages_pieced_together_from_several_documents(spark):
+    # Made-up texts: stretches of a few sources, so that passages begin in one and go on in another.
+    pick = np.random.default_rng(5)
+    sources = [[f"s{k}w{i}" for i in range(500)] for k in range(3)] + [["a", "b", "c"] * 150]
+    rows = []
+    for doc_id in range(120):
+        words = []
+        for _ in range(pick.integers(1, 9)):
+            source = sources[pick.integers(4)]
+            start = pick.integers(len(source) - 40)
+            words += source[start : start + pick.integers(20, 260)] + [f"own{doc_id}"] * pick.integers(0, 2)
+        rows.append((doc_id, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert check_passages(docs, rows) > 10_000
+
+
+def test_factors_of_a_reference():
+    words = np.arange(1, 301, dtype=np.uint64)
+    reference = np.concatenate([words[:120], [np.uint64(0)], words[90:200], [np.uint64(0)], words[250:290]])
+    assert substring_dedup.longest_factors(words, reference, 50) == [(0, 120), (90, 200)]
+    assert substring_dedup.longest_factors(words[:49], reference, 50) == []
+    assert substring_dedup.longest_factors(words, words[:0], 50) == []
+
+
 def test_quality_on_held_out_rows(spark):
     # Made-up texts: good ones are plain words, bad ones shout.
     pick = np.random.default_rng(2)
