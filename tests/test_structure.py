@@ -11,6 +11,7 @@ from linkrank.operators.distances import harmonic_centrality
 from linkrank.operators.farms import link_farms
 from linkrank.operators.hubs import hubs_authorities
 from linkrank.operators.reach import bow_tie
+from linkrank.operators.suggest import link_suggestions
 from linkrank.plans.structure_jobs import farms_by_host
 
 
@@ -182,3 +183,30 @@ def test_communities(spark):
         assert c == min(own) and reach(inner + [(d, s) for s, d in inner], [c]) == own
     assert modularity(edges, place) >= 0.95 * modularity(edges, one_by_one(edges, nodes))
     assert {tuple(r) for r in communities(graph(spark, [(1, 1)], [2])).collect()} == {(1, 1), (2, 2)}
+
+
+def test_link_suggestions(spark, small):
+    edges, nodes = small
+    ahead = {n: [d for s, d in edges if s == n] for n in nodes}
+    scores = {}
+    for start in nodes:
+        at, scores[start] = {start: 1.0}, dict.fromkeys(nodes, 0.0)
+        for _ in range(100):
+            onward = dict.fromkeys(nodes, 0.0)
+            for n, x in at.items():
+                scores[start][n] += 0.15 * x
+                for d in ahead[n]:
+                    onward[d] += 0.85 * x / len(ahead[n])
+            at = onward
+    got = {}
+    for r in link_suggestions(graph(spark, edges, [99]), k=3).orderBy("node", "position").collect():
+        got.setdefault(r.node, []).append(r)
+    for n in nodes:
+        best = sorted((x for v, x in scores[n].items() if x > 0 and v != n and v not in ahead[n]), reverse=True)[:3]
+        rows = got.get(n, [])
+        assert [r.position for r in rows] == list(range(1, len(rows) + 1)) and len({r.suggested for r in rows}) == len(rows)
+        assert sum(b > 0.0005 for b in best) <= len(rows) <= len(best)
+        for r, b in zip(rows, best):
+            assert r.suggested != n and r.suggested not in ahead[n]
+            assert b - 0.0005 <= scores[n][r.suggested] and -1e-9 <= scores[n][r.suggested] - r.score <= 0.0005
+    assert link_suggestions(graph(spark, [(1, 1)], [2])).count() == 0
