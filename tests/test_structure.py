@@ -90,6 +90,33 @@ def test_harmonic_centrality(spark, small):
     assert got.keys() == want.keys() and all(got[n] == pytest.approx(want[n], rel=0.01) for n in nodes)
 
 
+def distances(edges):
+    """``{node: [nodes that lead to it, sum of one over their distance]}``."""
+    ahead, want = {}, {}
+    for s, d in edges:
+        ahead.setdefault(s, set()).add(d)
+        want |= {s: [0, 0.0], d: [0, 0.0]}
+    for n in ahead:
+        seen, layer, distance = {n}, {n}, 0
+        while layer := set().union(*(ahead.get(s, ()) for s in layer)) - seen:
+            seen, distance = seen | layer, distance + 1
+            for v in layer:
+                want[v] = [want[v][0] + 1, want[v][1] + 1 / distance]
+    return want
+
+
+def test_harmonic_centrality_of_easily_and_hardly_reached_nodes(spark):
+    pick = random.Random(5)
+    edges = [(n, pick.randrange(900)) for n in range(600) for _ in range(3)]
+    edges += [(n, n + 1) for n in range(1000, 1040)] + [(1020, 3)]
+    want = distances(edges)
+    for precision, within in ((10, 1e-9), (8, 0.2)):
+        got = {r.node: (r.reached_by, r.harmonic) for r in harmonic_centrality(graph(spark, edges), precision).collect()}
+        assert got.keys() == want.keys()
+        right = [got[n] == pytest.approx(want[n], rel=within) for n in want]
+        assert sum(right) >= (1 if precision == 10 else 0.95) * len(right)
+
+
 def test_hubs_authorities(spark, small):
     edges, nodes = small
     hub = {n: 1.0 for n in nodes}
