@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.graph import Graph
+from linkrank.operators import rank
 from linkrank.operators.order import top_k
 from linkrank.operators.rank import RankParams, prepare, static_plans, step, initial_state
 from linkrank.plans import runs
@@ -123,6 +124,20 @@ def test_step_plan_is_flat_and_python_free(spark):
         p.release()
 
 
+def test_settled_ranks_need_few_steps_where_movement_repeats(spark, monkeypatch):
+    edges = [("a", "b"), ("b", "a"), ("b", "b"), ("a", "a"), ("c", "a"), ("a", "d")]
+    want, _ = brute_force("abcd", edges, 400, limit=401)
+    steps = []
+    monkeypatch.setattr(rank, "step", lambda *args: steps.append(1) or step(*args))
+    p = prepare(spark_graph(spark, "abcd", edges))
+    try:
+        got = {r.node: r.rank for r in rank.settled_ranks(p).collect()}
+    finally:
+        p.release()
+    assert got == pytest.approx(want, rel=1e-11)
+    assert len(steps) <= 50
+
+
 def test_top_k_is_take_ordered(spark):
     ranks = spark.range(1000).select(F.col("id").cast("string").alias("node"), (F.col("id") % 97).cast("double").alias("rank"))
     plan = top_k(ranks, 10)._jdf.queryExecution().executedPlan().toString()
