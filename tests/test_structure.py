@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.graph import Graph
 from linkrank.operators.communities import communities
@@ -11,7 +12,7 @@ from linkrank.operators.distances import harmonic_centrality
 from linkrank.operators.farms import link_farms
 from linkrank.operators.hubs import hubs_authorities
 from linkrank.operators.reach import bow_tie
-from linkrank.operators.suggest import link_suggestions
+from linkrank.operators.suggest import link_suggestions, walk_scores
 from linkrank.plans.structure_jobs import farms_by_host
 
 
@@ -237,3 +238,11 @@ def test_link_suggestions(spark, small):
             assert r.suggested != n and r.suggested not in ahead[n]
             assert b - 0.0005 <= scores[n][r.suggested] and -1e-9 <= scores[n][r.suggested] - r.score <= 0.0005
     assert link_suggestions(graph(spark, [(1, 1)], [2])).count() == 0
+
+
+def test_walks_end_where_they_are_faint(spark):
+    pick = random.Random(3)
+    edges = [(n, (n + pick.randrange(1, 4000)) % 4000) for n in range(4000) for _ in range(20)]
+    pairs = walk_scores(graph(spark, edges)).agg(F.count("*").alias("n"), F.min("score").alias("least")).first()
+    # Two links lead to 420 nodes at most; a third would lead nearly everywhere, with a score that tells nothing.
+    assert 4000 * 20 < pairs.n <= 4000 * 420 and pairs.least >= 0.00025
