@@ -2,15 +2,17 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.graph import Graph
 from linkrank.operators.communities import communities
-from linkrank.operators.cores import core_numbers
+from linkrank.operators.cores import _sent, core_numbers
 from linkrank.operators.distances import harmonic_centrality
 from linkrank.operators.farms import link_farms
 from linkrank.operators.hubs import hubs_authorities
+from linkrank.operators.rank import RankParams
 from linkrank.operators.reach import bow_tie
 from linkrank.operators.suggest import link_suggestions, walk_scores
 from linkrank.plans.structure_jobs import farms_by_host
@@ -65,7 +67,8 @@ def test_bow_tie_without_cycles(spark):
     assert bow_tie(graph(spark, [])).count() == 0
 
 
-def test_core_numbers(spark, small):
+@pytest.mark.parametrize("chunk_size", [65536, 3])
+def test_core_numbers(spark, small, chunk_size):
     edges, nodes = small
     near = {n: {s + d - n for s, d in edges if n in (s, d) and s != d} for n in nodes}
     want = {}
@@ -75,7 +78,15 @@ def test_core_numbers(spark, small):
         want |= {n: (len(near[n]), k) for n in low}
         left -= low
         k += not low
-    assert {r.node: tuple(r)[1:] for r in core_numbers(graph(spark, edges, [99])).collect()} == want
+    got = core_numbers(graph(spark, edges, [99]), RankParams(chunk_size=chunk_size))
+    assert {r.node: tuple(r)[1:] for r in got.collect()} == want
+
+
+def test_only_changed_core_numbers_travel():
+    places = {1: np.array([0, 1, 2]), 2: np.array([0])}
+    values = np.array([5, 4, 3], "i4"), np.array([], "i4"), np.array([False, True, False])
+    sent = list(_sent(0, [(0, ("places", places, np.zeros(3, bool))), (0, ("values", *values))]))
+    assert [(to, kind, part, at.tolist(), new.tolist()) for to, (kind, part, at, new) in sent] == [(1, "news", 0, [1], [4])]
 
 
 def test_harmonic_centrality(spark, small):
