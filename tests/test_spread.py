@@ -33,3 +33,13 @@ def test_a_long_link_list_lies_in_several_parts(spark):
     got = {r.node: r["rank"] for r in ranks.table().collect()}
     assert len(got) == 91 and abs(got[0] - 1.0) < 1e-9 and abs(got[5] - 1.0) < 1e-9
     ranks.release()
+
+
+def test_ranks_are_written_every_few_steps(spark):
+    ranks = spread(spark, [(0, 1, 1), (1, 0, 1)], chunk_size=10)
+    written = []
+    for _ in range(6):
+        ranks.step(0.1, 0.85, 0.001)
+        written.append(ranks.values.isCheckpointed())
+    assert written == [False] * 4 + [True, False]
+    ranks.release()
